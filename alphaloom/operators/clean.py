@@ -49,6 +49,8 @@ def parse_raw_bars(raw: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"{c}_text") for c in PRICE_COLUMNS],
         "extract",
         "loaded_at",
+        F.col("ts_code").alias("raw_ts_code"),
+        F.col("trade_date").alias("raw_trade_date"),
     )
 
 

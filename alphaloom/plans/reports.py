@@ -191,15 +191,17 @@ HOLDINGS_TURNOVER_SQL = "WITH " + HOLDINGS_CTE.lstrip() + """,
 dates AS (
   SELECT trade_date, lag(trade_date) OVER (ORDER BY trade_date) AS prev_date
   FROM (SELECT DISTINCT trade_date FROM holdings)
+),
+counts AS (
+  SELECT d.trade_date,
+         (SELECT count(*) FROM holdings h WHERE h.trade_date = d.trade_date) AS n_held,
+         (SELECT count(*) FROM holdings h WHERE h.trade_date = d.trade_date
+            AND h.symbol NOT IN (SELECT symbol FROM holdings p WHERE p.trade_date = d.prev_date)) AS n_added,
+         (SELECT count(*) FROM holdings p WHERE p.trade_date = d.prev_date
+            AND p.symbol NOT IN (SELECT symbol FROM holdings h WHERE h.trade_date = d.trade_date)) AS n_removed
+  FROM dates d WHERE d.prev_date IS NOT NULL
 )
-SELECT d.trade_date,
-       (SELECT count(*) FROM holdings h WHERE h.trade_date = d.trade_date) AS n_held,
-       (SELECT count(*) FROM holdings h WHERE h.trade_date = d.trade_date
-          AND h.symbol NOT IN (SELECT symbol FROM holdings p WHERE p.trade_date = d.prev_date)) AS n_added,
-       (SELECT count(*) FROM holdings p WHERE p.trade_date = d.prev_date
-          AND p.symbol NOT IN (SELECT symbol FROM holdings h WHERE h.trade_date = d.trade_date)) AS n_removed,
-       n_added / n_held AS turnover
-FROM dates d WHERE d.prev_date IS NOT NULL"""
+SELECT trade_date, n_held, n_added, n_removed, n_added / n_held AS turnover FROM counts"""
 
 
 def cross_section_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +260,24 @@ def metric_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return metric_ops.metric_labels(metric_ops.sql_metrics(_nav(spark, data_dir)))
 
 
+METRIC_LABELS_SQL = "WITH " + NAV_CTE.lstrip() + """,
+m AS (
+  SELECT avg(port_ret) * 252 AS annual_return, stddev_samp(port_ret) * sqrt(252) AS annual_vol,
+         max(port_nav) AS max_nav, min(port_nav) AS min_nav
+  FROM nav_curve
+),
+v AS (
+  SELECT 'annual_return' AS metric, annual_return AS value FROM m
+  UNION ALL SELECT 'annual_vol', annual_vol FROM m
+  UNION ALL SELECT 'sharpe', CASE WHEN annual_vol <> 0 THEN (annual_return - 0.025) / annual_vol END FROM m
+  UNION ALL SELECT 'range_drawdown', CASE WHEN max_nav <> 0 THEN (max_nav - min_nav) / max_nav END FROM m
+)
+SELECT metric, value,
+       printf('%.4f', round(CAST(printf('%.14e', value) AS DECIMAL(38, 18)), 4)) AS ratio_text,
+       printf('%.2f', round(CAST(printf('%.14e', value) AS DECIMAL(38, 18)) * 100, 2)) || '%' AS pct_text
+FROM v"""
+
+
 def report_period_slice(spark: SparkSession, data_dir: str,
                         start: dt.date = dt.date(2021, 1, 1), end: dt.date = dt.date(2022, 12, 31)) -> DataFrame:
     """Dashboard metrics of the backtest restricted to a date range (history kept for warm-up)."""
