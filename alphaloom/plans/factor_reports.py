@@ -38,17 +38,23 @@ def _ic_sql(ret: str, by: str) -> str:
     return f"""
 ranked_{ret} AS (
   SELECT {by},
-         rank() OVER (PARTITION BY {by} ORDER BY value)
-           + (count(*) OVER (PARTITION BY {by}, value) - 1) / 2.0 AS rx,
-         rank() OVER (PARTITION BY {by} ORDER BY {ret})
-           + (count(*) OVER (PARTITION BY {by}, {ret}) - 1) / 2.0 AS ry
+         CAST(2 * rank() OVER (PARTITION BY {by} ORDER BY value)
+              + count(*) OVER (PARTITION BY {by}, value) - 1 AS HUGEINT) AS rx,
+         CAST(2 * rank() OVER (PARTITION BY {by} ORDER BY {ret})
+              + count(*) OVER (PARTITION BY {by}, {ret}) - 1 AS HUGEINT) AS ry
   FROM long WHERE value IS NOT NULL AND {ret} IS NOT NULL
 ),
-ic_{ret} AS (
-  SELECT {by}, count(*) AS n,
-         CASE WHEN count(*) >= 3 AND stddev_samp(rx) > 0 AND stddev_samp(ry) > 0
-              THEN covar_samp(rx, ry) / (stddev_samp(rx) * stddev_samp(ry)) END AS ic
+sums_{ret} AS (
+  SELECT {by}, CAST(count(*) AS HUGEINT) AS n, sum(rx) AS sx, sum(ry) AS sy, sum(rx * rx) AS sxx,
+         sum(ry * ry) AS syy, sum(rx * ry) AS sxy
   FROM ranked_{ret} GROUP BY {by}
+),
+ic_{ret} AS (
+  SELECT {by}, n,
+         CASE WHEN n >= 3 AND n * sxx - sx * sx > 0 AND n * syy - sy * sy > 0
+              THEN CAST(n * sxy - sx * sy AS DOUBLE)
+                   / sqrt(CAST(n * sxx - sx * sx AS DOUBLE) * CAST(n * syy - sy * sy AS DOUBLE)) END AS ic
+  FROM sums_{ret}
 )"""
 
 
