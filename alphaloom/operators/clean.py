@@ -23,17 +23,22 @@ from alphaloom.functions import parse_compact_date, to_number
 from alphaloom.operators.windows import running, series
 from alphaloom.schemas import CLEAN_BAR_COLUMNS, PRICE_COLUMNS
 
-# Version order inside one (symbol, date): best version first.
-_VERSION_ORDER = [
-    F.col("loaded_at").desc(),
-    F.col("extract").desc(),
-    F.col("close_text").desc_nulls_last(),
-    F.col("open_text").desc_nulls_last(),
-    F.col("high_text").desc_nulls_last(),
-    F.col("low_text").desc_nulls_last(),
-    F.col("vol_text").desc_nulls_last(),
-    F.col("amount_text").desc_nulls_last(),
-]
+def version_order() -> list:
+    """Order of versions inside one (symbol, date): the kept version first.
+
+    Latest load, then the greatest extract name, then the greatest close
+    text (NULL lowest); the other fields only make the order total.
+    """
+    return [
+        F.col("loaded_at").desc(),
+        F.col("extract").desc(),
+        F.col("close_text").desc_nulls_last(),
+        F.col("open_text").desc_nulls_last(),
+        F.col("high_text").desc_nulls_last(),
+        F.col("low_text").desc_nulls_last(),
+        F.col("vol_text").desc_nulls_last(),
+        F.col("amount_text").desc_nulls_last(),
+    ]
 
 
 def parse_raw_bars(raw: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def mark_kept_versions(parsed: DataFrame) -> DataFrame:
     Uses one window per symbol ordered by date and version, so it shares
     its shuffle and sort with the forward fill that follows.
     """
-    w = Window.partitionBy("symbol").orderBy(F.col("trade_date"), *_VERSION_ORDER)
+    w = Window.partitionBy("symbol").orderBy(F.col("trade_date"), *version_order())
     prev_date = F.lag("trade_date").over(w)
     return parsed.withColumn("is_kept", prev_date.isNull() | (prev_date != F.col("trade_date")))
 

@@ -160,3 +160,50 @@ def holdings_turnover(holdings: DataFrame) -> DataFrame:
             .select("trade_date", "n_held", "n_added",
                     F.coalesce("n_removed", F.lit(0)).cast("bigint").alias("n_removed"),
                     (F.col("n_added") / F.col("n_held")).alias("turnover")))
+
+
+def inverse_vol_weights(holdings: DataFrame, bars: DataFrame, lookback: int = 20) -> DataFrame:
+    """Inverse-volatility weights of each rebalance date's holdings.
+
+    ``vol`` is the sample deviation of the symbol's returns over its last
+    ``lookback`` bars up to and including the rebalance date.  Holdings
+    with NULL or zero vol get weight 0; if none has a positive vol, all
+    get ``1 / n``.  Weights of a date sum to 1.
+    """
+    w = Window.partitionBy("symbol").orderBy("trade_date")
+    rets = bars.select("symbol", "trade_date", simple_return("close").alias("r"))
+    vols = rets.select("symbol", "trade_date",
+                       F.stddev_samp("r").over(w.rowsBetween(-(lookback - 1), 0)).alias("vol"))
+    j = holdings.select("trade_date", "symbol").join(vols, ["symbol", "trade_date"], "left")
+    inv = F.when(F.col("vol") > 0, F.lit(1.0) / F.col("vol")).otherwise(F.lit(0.0))
+    d = Window.partitionBy("trade_date")
+    total = F.sum("_inv").over(d)
+    n = F.count(F.lit(1)).over(d)
+    staged = j.withColumn("_inv", inv)
+    weight = F.when(total > 0, F.col("_inv") / total).otherwise(F.lit(1.0) / n)
+    return staged.select("trade_date", "symbol", "vol", weight.alias("weight"))
+
+
+def stop_loss_flags(holdings: DataFrame, bars: DataFrame, stop: float = -0.10) -> DataFrame:
+    """Holding spells whose loss from entry reaches ``stop``, with the first date it does.
+
+    A spell is a maximal run of consecutive rebalance dates on which a
+    symbol is held (gaps and islands over the rebalance-date number).  The
+    entry close is the close on the spell's first date.
+    """
+    dates = holdings.select("trade_date").distinct()
+    numbered = dates.select("trade_date", F.row_number().over(Window.orderBy("trade_date")).alias("k"))
+    h = holdings.select("trade_date", "symbol").join(F.broadcast(numbered), "trade_date")
+    h = h.join(bars.select("symbol", "trade_date", "close"), ["symbol", "trade_date"])
+    ws = Window.partitionBy("symbol").orderBy("k")
+    spells = h.withColumn("_island", F.col("k") - F.row_number().over(ws))
+    wi = Window.partitionBy("symbol", "_island").orderBy("k")
+    staged = spells.select(
+        "symbol", "trade_date", "_island",
+        F.first("trade_date").over(wi).alias("entry_date"),
+        (F.col("close") / F.first("close").over(wi) - F.lit(1.0)).alias("run_ret"))
+    hit = staged.where(F.col("run_ret") <= F.lit(stop))
+    first_hit = hit.groupBy("symbol", "entry_date").agg(
+        F.min_by(F.struct("trade_date", "run_ret"), "trade_date").alias("_h"))
+    return first_hit.select("symbol", "entry_date", F.col("_h.trade_date").alias("stop_date"),
+                            F.col("_h.run_ret").alias("stop_ret"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from alphaloom.operators.clean import _VERSION_ORDER, parse_raw_bars
+from alphaloom.operators.clean import parse_raw_bars, version_order
 from alphaloom.schemas import PRICE_COLUMNS, RAW_BAR_COLUMNS
 
 # Raw columns in stored order, as named after parse_raw_bars.
@@ -28,7 +28,7 @@ def flag_raw_bars(raw: DataFrame) -> DataFrame:
     drops it) and ``filled`` (the kept version's close was NULL and filled).
     """
     parsed = parse_raw_bars(raw)
-    w = Window.partitionBy("symbol").orderBy(F.col("trade_date"), *_VERSION_ORDER)
+    w = Window.partitionBy("symbol").orderBy(F.col("trade_date"), *version_order())
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_date = F.lag("trade_date").over(w)
     valid = F.col("trade_date").isNotNull()
