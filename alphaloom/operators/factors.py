@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from alphaloom.functions import gain_loss, ratio_change, safe_ratio
 from alphaloom.operators.windows import series, trailing
 from alphaloom.schemas import FACTOR_NAMES
+from alphaloom.shipping import ship_by_value
+
+ship_by_value(__name__)
 
 ROE_PLACEHOLDER = 0.12
 EPS_PLACEHOLDER = 0.5

@@ -68,3 +68,11 @@ def read_year_slice(spark: SparkSession, path: str, years: list[int] | None = No
     if years is not None:
         df = df.where(F.col("year").isin(list(years)))
     return df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (any Hadoop URI)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
