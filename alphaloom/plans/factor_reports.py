@@ -136,7 +136,7 @@ def _pair_sql(a: str, b: str) -> str:
     x = f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN {a} END"
     y = f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN {b} END"
     return (f"SELECT trade_date, '{a}' AS factor_a, '{b}' AS factor_b, CAST(count({x}) AS BIGINT) AS n, "
-            f"CASE WHEN stddev_samp({x}) > 0 AND stddev_samp({y}) > 0 "
+            f"CASE WHEN min({x}) < max({x}) AND min({y}) < max({y}) "
             f"THEN covar_samp({x}, {y}) / (stddev_samp({x}) * stddev_samp({y})) END AS corr "
             f"FROM factors GROUP BY trade_date")
 
@@ -190,7 +190,8 @@ m AS (
 p AS (SELECT r.symbol, CAST(year(r.trade_date) AS INTEGER) AS year, r.r, m.m
       FROM r JOIN m USING (trade_date) WHERE r.r IS NOT NULL AND m.m IS NOT NULL),
 a AS (
-  SELECT symbol, year, count(*) AS n, covar_samp(r, m) AS cov, var_samp(m) AS vm, var_samp(r) AS vr,
+  SELECT symbol, year, count(*) AS n, covar_samp(r, m) AS cov,
+         CASE WHEN min(m) < max(m) THEN var_samp(m) END AS vm, CASE WHEN min(r) < max(r) THEN var_samp(r) END AS vr,
          avg(r) AS mr, avg(m) AS mm
   FROM p GROUP BY symbol, year
 )
