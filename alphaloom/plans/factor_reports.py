@@ -60,7 +60,7 @@ ic_{ret} AS (
 
 def factor_quantile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean next-bar return of each factor's quintiles on each date."""
-    bars = reports._clean(spark, data_dir)
+    bars = reports._clean_once(spark, data_dir)
     from alphaloom.plans.chain import factors_for
     return research.quantile_returns(factors_for(bars), bars, 5)
 
@@ -77,7 +77,7 @@ FROM b GROUP BY trade_date, factor, bucket"""
 
 def factor_ic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rank information coefficient of each factor against the next-bar return."""
-    bars = reports._clean(spark, data_dir)
+    bars = reports._clean_once(spark, data_dir)
     from alphaloom.plans.chain import factors_for
     return research.factor_ic(factors_for(bars), bars)
 
@@ -107,7 +107,7 @@ FROM ic GROUP BY factor"""
 
 def factor_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rank IC of each factor at 1, 5 and 20 bar horizons."""
-    bars = reports._clean(spark, data_dir)
+    bars = reports._clean_once(spark, data_dir)
     from alphaloom.plans.chain import factors_for
     return research.factor_decay(factors_for(bars), bars, (1, 5, 20))
 

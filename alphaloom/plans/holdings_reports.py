@@ -11,6 +11,7 @@ from alphaloom.plans import reports
 from alphaloom.plans.chain import factors_for, holdings_for
 from alphaloom.config import CORRECTED
 from alphaloom.plans.research_sql import CLEAN_BARS_CTE, FACTORS_CTE, HOLDINGS_CTE, NAV_CTE
+from alphaloom.sources.stages import materialize
 from alphaloom.sources.tables import load_table
 
 
@@ -19,8 +20,8 @@ def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _chain(spark: SparkSession, data_dir: str):
-    clean = reports._clean(spark, data_dir)
-    holdings = holdings_for(factors_for(clean, CORRECTED), CORRECTED.with_top_n(reports.TOP_N))
+    clean = reports._clean_once(spark, data_dir)
+    holdings = materialize(holdings_for(factors_for(clean, CORRECTED), CORRECTED.with_top_n(reports.TOP_N)))
     return clean, holdings
 
 

@@ -29,7 +29,7 @@ from alphaloom.plans.research_sql import (
     factors_cte,
     holdings_cte,
 )
-from alphaloom.sources.stages import scratch_dir
+from alphaloom.sources.stages import materialize, scratch_dir
 from alphaloom.sources.tables import load_table
 
 TOP_N = 30
@@ -51,9 +51,16 @@ def _holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.holdings_for(_factors(spark, data_dir), CORRECTED.with_top_n(TOP_N))
 
 
+def _clean_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars computed once for plans that read them in several branches."""
+    return materialize(_clean(spark, data_dir))
+
+
 def _nav(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames = chain.research_chain(_raw(spark, data_dir), CORRECTED.with_top_n(TOP_N))
-    return frames.nav
+    cfg = CORRECTED.with_top_n(TOP_N)
+    clean = _clean_once(spark, data_dir)
+    holdings = materialize(chain.holdings_for(chain.factors_for(clean, cfg), cfg))
+    return chain.nav_for(holdings, clean, cfg)
 
 
 # --- stages ---------------------------------------------------------------
@@ -293,8 +300,8 @@ REPORT_PERIOD_SLICE_SQL = ("WITH " + NAV_CTE.lstrip() + PERFORMANCE_CTE.replace(
 
 def lookahead_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Same-day (look-ahead) against next-day portfolio returns on each date."""
-    clean = _clean(spark, data_dir)
-    holdings = chain.holdings_for(chain.factors_for(clean, CORRECTED), CORRECTED.with_top_n(TOP_N))
+    clean = _clean_once(spark, data_dir)
+    holdings = materialize(chain.holdings_for(chain.factors_for(clean, CORRECTED), CORRECTED.with_top_n(TOP_N)))
     nxt = port_ops.backtest_next_day(holdings, clean).withColumnRenamed("port_ret", "next_day_ret")
     same = port_ops.backtest_same_day(holdings, clean).withColumnRenamed("port_ret", "same_day_ret")
     joined = nxt.join(same, "trade_date", "left")

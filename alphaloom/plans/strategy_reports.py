@@ -9,7 +9,7 @@ from alphaloom.operators import metrics as metric_ops
 from alphaloom.operators import strategies as strat_ops
 from alphaloom.plans import reports
 from alphaloom.plans.research_sql import FACTORS_CTE, RETURNS_CTE
-from alphaloom.sources.stages import read_stage, write_stage
+from alphaloom.sources.stages import materialize, read_stage, write_stage
 from alphaloom.sources.tables import load_table
 
 _NAMES = ("ret_1m", "vol_20", "ret_3m", "rsi", "roe_ttm", "ep")
@@ -51,11 +51,11 @@ GROUP BY t.strategy_id, zl.trade_date, zl.symbol"""
 
 
 def strategy_sweep_frames(spark: SparkSession, data_dir: str):
-    clean = reports._clean(spark, data_dir)
+    clean = reports._clean_once(spark, data_dir)
     factors = reports.chain.factors_for(clean)
     specs = load_table(spark, data_dir, "strategy_specs")
     members = load_table(spark, data_dir, "universe_members")
-    holdings = strat_ops.strategy_holdings(factors, members, specs)
+    holdings = materialize(strat_ops.strategy_holdings(factors, members, specs))
     return strat_ops.strategy_navs(holdings, clean, specs), specs
 
 

@@ -39,6 +39,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and read it from there.
+
+    Used for an intermediate that several branches of one plan read (clean
+    bars feeding the calendar, the returns and the factors): without it,
+    each branch would recompute it from the raw scan.  A reliable
+    checkpoint also cuts the lineage, so a lost executor re-reads the
+    stored stage instead of replaying the chain.
+    """
+    _checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a stage as Parquet, replacing earlier output."""
     writer = df.write.mode("overwrite")
