@@ -4,7 +4,7 @@
 voiding every score, an RSI with no losses is 100, unscored rows are not
 held, holdings earn the next trading day's return and the NAV compounds.
 
-``AS_CODED`` reproduces the original scripts' behaviour for comparison:
+``AS_CODED`` keeps a second, simpler behaviour for comparison:
 same-day (look-ahead) returns, a NAV that is the running geometric mean of
 growth rather than its product, and z-scores that are NULL whenever a
 factor is flat — which, with a constant placeholder factor, makes every

@@ -147,7 +147,7 @@ FACTOR_RESEARCH_CORRECTED_SQL = NAV_CURVE_SQL
 
 
 def factor_research_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole chain with the original scripts' behaviour; returns the NAV curve read back."""
+    """Whole chain under the AS_CODED preset (same-day returns, geometric-mean NAV); NAV read back."""
     run = _run_chain(spark, data_dir, AS_CODED.with_top_n(TOP_N), "research-as-coded")
     return run.nav
 
