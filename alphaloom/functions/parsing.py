@@ -36,7 +36,7 @@ def to_number(text) -> Column:
     tokens such as ``n/a``, ``NaN``, ``Infinity`` or ``1.5d`` become NULL.
     """
     t = F.trim(_col(text))
-    return finite(F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double")))
+    return F.when(t.rlike(DECIMAL_PATTERN), finite(t.try_cast("double")))
 
 
 def parse_compact_date(text, fmt: str = "yyyyMMdd") -> Column:

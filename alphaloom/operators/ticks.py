@@ -17,16 +17,21 @@ from alphaloom.functions import safe_ratio
 TICK_COLUMNS = ["trade_id", "symbol", "trade_ts", "recv_ts", "price", "size", "side", "venue", "cond"]
 
 
-def first_deliveries(ticks: DataFrame) -> DataFrame:
-    """One row per ``trade_id``: its earliest delivery (copies differ only in ``recv_ts``).
+ALL_FIELDS = ("trade_ts", "price", "size", "side", "venue", "cond")
+
+
+def first_deliveries(ticks: DataFrame, fields=ALL_FIELDS) -> DataFrame:
+    """One row per ``trade_id``: its earliest delivery, with ``recv_ts``, ``symbol`` and ``fields``.
 
     The minimum of a struct led by ``recv_ts`` is a map-side combinable
-    aggregate, so redelivered copies collapse before the shuffle.
+    aggregate, so redelivered copies collapse before the shuffle.  Only the
+    requested fields travel through it (price and size are always kept for
+    validation), so the scan reads no more columns than the report needs.
     """
-    rest = ["ts_code", "trade_ts", "price", "size", "side", "venue", "cond"]
+    rest = ["ts_code"] + [c for c in ALL_FIELDS if c in set(fields) | {"price", "size"}]
     first = ticks.groupBy("trade_id").agg(F.min(F.struct("recv_ts", *rest)).alias("_d"))
-    return first.select("trade_id", F.col("_d.ts_code").alias("symbol"), "_d.trade_ts", "_d.recv_ts",
-                        *[F.col(f"_d.{c}").alias(c) for c in ["price", "size", "side", "venue", "cond"]])
+    return first.select("trade_id", F.col("_d.ts_code").alias("symbol"), "_d.recv_ts",
+                        *[F.col(f"_d.{c}").alias(c) for c in rest[1:]])
 
 
 def _invalid_reason():
@@ -34,9 +39,13 @@ def _invalid_reason():
             .when(F.col("size").isNull() | (F.col("size") <= 0), F.lit("bad_size")))
 
 
-def clean_ticks(ticks: DataFrame) -> DataFrame:
-    """Valid trades, first delivery kept: price present and positive, size positive."""
-    return first_deliveries(ticks).where(_invalid_reason().isNull()).select(*TICK_COLUMNS)
+def clean_ticks(ticks: DataFrame, fields=ALL_FIELDS) -> DataFrame:
+    """Valid trades, first delivery kept: price present and positive, size positive.
+
+    ``fields`` limits the trade fields carried along (all by default).
+    """
+    out = first_deliveries(ticks, fields).where(_invalid_reason().isNull())
+    return out.select(*[c for c in TICK_COLUMNS if c in out.columns])
 
 
 def tick_quarantine(ticks: DataFrame) -> DataFrame:

@@ -14,8 +14,11 @@ def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "ticks")
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tick_ops.clean_ticks(_ticks(spark, data_dir))
+def _clean(spark: SparkSession, data_dir: str, fields=tick_ops.ALL_FIELDS) -> DataFrame:
+    return tick_ops.clean_ticks(_ticks(spark, data_dir), fields)
+
+
+_PRICES = ("trade_ts", "price", "size")
 
 
 CLEAN_TICKS_CTE = """
@@ -39,7 +42,7 @@ CLEAN_TICKS_SQL = "WITH " + CLEAN_TICKS_CTE.lstrip() + "\nSELECT * FROM clean_ti
 
 def ticks_to_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute OHLCV bars per symbol from clean trades."""
-    return tick_ops.minute_bars(_clean(spark, data_dir))
+    return tick_ops.minute_bars(_clean(spark, data_dir, _PRICES))
 
 
 _OHLC_SQL = """first(price ORDER BY trade_ts, trade_id) AS open, max(price) AS high, min(price) AS low,
@@ -55,7 +58,7 @@ FROM clean_ticks GROUP BY 1, 2"""
 
 def ticks_to_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars from clean trades, in the clean bar layout."""
-    return tick_ops.daily_bars(_clean(spark, data_dir))
+    return tick_ops.daily_bars(_clean(spark, data_dir, _PRICES))
 
 
 TICK_DAILY_BARS_CTE = CLEAN_TICKS_CTE + f""",
@@ -75,7 +78,7 @@ TICKS_TO_DAILY_BARS_SQL = "WITH " + TICK_DAILY_BARS_CTE.lstrip() + "\nSELECT * F
 
 def intraday_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily VWAP overall and in the continuous session, with the auction share of volume."""
-    return tick_ops.intraday_vwap(_clean(spark, data_dir))
+    return tick_ops.intraday_vwap(_clean(spark, data_dir, _PRICES + ("cond",)))
 
 
 INTRADAY_VWAP_SQL = "WITH " + CLEAN_TICKS_CTE.lstrip() + """
@@ -88,7 +91,7 @@ FROM clean_ticks GROUP BY 1, 2"""
 
 def intraday_realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily realized volatility from one-minute closes of the continuous session."""
-    return tick_ops.realized_volatility(_clean(spark, data_dir))
+    return tick_ops.realized_volatility(_clean(spark, data_dir, _PRICES + ("cond",)))
 
 
 INTRADAY_REALIZED_VOLATILITY_SQL = "WITH " + CLEAN_TICKS_CTE.lstrip() + """,
@@ -108,7 +111,7 @@ FROM r GROUP BY 1, 2"""
 
 def tick_trade_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily buy-versus-sell volume imbalance per symbol."""
-    return tick_ops.trade_imbalance(_clean(spark, data_dir))
+    return tick_ops.trade_imbalance(_clean(spark, data_dir, _PRICES + ("side",)))
 
 
 TICK_TRADE_IMBALANCE_SQL = "WITH " + CLEAN_TICKS_CTE.lstrip() + """,
@@ -126,7 +129,7 @@ FROM a"""
 
 def most_traded_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten symbols by traded value on each day."""
-    return tick_ops.most_traded(_clean(spark, data_dir), 10)
+    return tick_ops.most_traded(_clean(spark, data_dir, _PRICES), 10)
 
 
 MOST_TRADED_SYMBOLS_SQL = "WITH " + CLEAN_TICKS_CTE.lstrip() + """,
@@ -146,7 +149,7 @@ def approx_daily_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_tick_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade-built daily bars against vendor bars on the days the trades cover."""
-    return tick_ops.reconcile_bars(tick_ops.daily_bars(_clean(spark, data_dir)), reports._clean(spark, data_dir))
+    return tick_ops.reconcile_bars(tick_ops.daily_bars(_clean(spark, data_dir, _PRICES)), reports._clean(spark, data_dir))
 
 
 BAR_TICK_RECONCILIATION_SQL = "WITH " + CLEAN_BARS_CTE.lstrip() + "," + TICK_DAILY_BARS_CTE + """,
