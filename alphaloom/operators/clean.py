@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from alphaloom.functions import parse_compact_date, to_number
 from alphaloom.operators.windows import running, series
-from alphaloom.schemas import CLEAN_BAR_COLUMNS, PRICE_COLUMNS
+from alphaloom.schemas import CLEAN_BAR_COLUMNS, PRICE_COLUMNS, RAW_BAR_COLUMNS
 
 def version_order() -> list:
     """Order of versions inside one (symbol, date): the kept version first.
@@ -41,11 +41,12 @@ def version_order() -> list:
     ]
 
 
-def parse_raw_bars(raw: DataFrame) -> DataFrame:
+def parse_raw_bars(raw: DataFrame, keep: tuple = ()) -> DataFrame:
     """Typed view of raw bars with the original text kept beside each number.
 
     Rows with an invalid date are kept here (``trade_date`` NULL) so audits
-    can count them; :func:`clean_bars` drops them.
+    can count them; :func:`clean_bars` drops them.  Columns named in
+    ``keep`` are carried along unchanged.
     """
     return raw.select(
         F.col("ts_code").alias("symbol"),
@@ -56,6 +57,7 @@ def parse_raw_bars(raw: DataFrame) -> DataFrame:
         "loaded_at",
         F.col("ts_code").alias("raw_ts_code"),
         F.col("trade_date").alias("raw_trade_date"),
+        *keep,
     )
 
 
@@ -81,9 +83,25 @@ def with_sequence(df: DataFrame, key: str = "symbol", name: str = "row_num") ->
     return df.withColumn(name, F.row_number().over(series(key)))
 
 
+def collapse_copies(raw: DataFrame) -> DataFrame:
+    """Exact repeats counted once.
+
+    A grouped distinct aggregates map-side, so a file loaded many times —
+    however many rows its copies hold — reaches the shuffle as at most one
+    row per distinct bar per task, and no later task receives a hot group
+    of copies.
+    """
+    return raw.select(*RAW_BAR_COLUMNS).distinct()
+
+
 def clean_bars(raw: DataFrame) -> DataFrame:
-    """Raw text bars → one clean typed bar per (symbol, trade_date)."""
-    parsed = parse_raw_bars(raw).where(F.col("trade_date").isNotNull())
+    """Raw text bars → one clean typed bar per (symbol, trade_date).
+
+    Exact repeats are collapsed first (see :func:`collapse_copies`); the
+    version choice, forward fill and numbering then share one shuffle by
+    symbol, whose series are bounded by the number of trading days.
+    """
+    parsed = parse_raw_bars(collapse_copies(raw)).where(F.col("trade_date").isNotNull())
     kept = mark_kept_versions(parsed).where("is_kept")
     filled = forward_fill(kept).where(F.col("close").isNotNull())
     return with_sequence(filled).select(*CLEAN_BAR_COLUMNS)

@@ -19,35 +19,32 @@ _RAW_AS_PARSED = ["raw_ts_code", "raw_trade_date"] + [f"{c}_text" for c in PRICE
 
 
 def flag_raw_bars(raw: DataFrame) -> DataFrame:
-    """Every raw row with its fate under the cleaning rules.
-
-    Adds ``valid_date``; ``is_kept`` (the version cleaning keeps for its key —
-    exactly one row per key, even when that version was delivered twice);
-    ``same_as_kept`` (identical in every raw column to the kept version);
-    ``kept_dropped`` (the key's kept version has no close to fill, so cleaning
-    drops it) and ``filled`` (the kept version's close was NULL and filled).
+    """Every distinct raw row with its number of ``copies`` and its fate under the cleaning rules.
+
+    Exact repeats are collapsed by a grouped count that aggregates
+    map-side, so a hot group of copies never lands in one task; the fate is
+    then decided on distinct rows with one shuffle by symbol.  Adds
+    ``valid_date``; ``is_kept`` (the version cleaning keeps for its key);
+    ``kept_dropped`` (the key's kept version has no close to fill, so
+    cleaning drops it) and ``filled`` (the kept close was NULL and filled).
     """
-    parsed = parse_raw_bars(raw)
+    distinct = raw.groupBy(*RAW_BAR_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    parsed = parse_raw_bars(distinct, keep=("copies",))
     w = Window.partitionBy("symbol").orderBy(F.col("trade_date"), *version_order())
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_date = F.lag("trade_date").over(w)
     valid = F.col("trade_date").isNotNull()
     marked = parsed.withColumn(
         "is_kept", valid & (prev_date.isNull() | (prev_date != F.col("trade_date"))))
-    raw_struct = F.struct(*[F.col(c) for c in _RAW_AS_PARSED])
     # Within the sort order the kept version leads its date, so the running
-    # last kept row is this date's kept version.
-    kept_struct = F.last(F.when(F.col("is_kept"), raw_struct), ignorenulls=True).over(run)
+    # last kept close is this date's kept close, filled from earlier dates.
     kept_close = F.last(F.when(F.col("is_kept"), F.col("close")), ignorenulls=True).over(run)
-    flagged = marked.select("*", valid.alias("valid_date"),
-                            F.equal_null(raw_struct, kept_struct).alias("_same"),
-                            kept_close.alias("filled_close"))
+    flagged = marked.select("*", valid.alias("valid_date"), kept_close.alias("filled_close"))
     return flagged.select(
         "*",
-        (F.col("valid_date") & F.col("_same")).alias("same_as_kept"),
         (F.col("valid_date") & F.col("filled_close").isNull()).alias("kept_dropped"),
         (F.col("is_kept") & F.col("close").isNull() & F.col("filled_close").isNotNull()).alias("filled"),
-    ).drop("_same")
+    )
 
 
 def quarantine_bad_bars(raw: DataFrame) -> DataFrame:
@@ -56,14 +53,21 @@ def quarantine_bad_bars(raw: DataFrame) -> DataFrame:
     Reasons, in order: ``bad_date``, ``duplicate`` (a copy of the kept
     version), ``superseded`` (another version was kept) and ``no_close``
     (the kept version had no close to fill).  Clean rows plus quarantined
-    rows equal the raw rows in number.
+    rows equal the raw rows in number.  Each distinct row is expanded back
+    to its copies only at the end.
     """
     flagged = flag_raw_bars(raw)
-    reason = (F.when(~F.col("valid_date"), F.lit("bad_date"))
-              .when(~F.col("is_kept") & F.col("same_as_kept"), F.lit("duplicate"))
-              .when(~F.col("is_kept"), F.lit("superseded"))
-              .when(F.col("kept_dropped"), F.lit("no_close")))
-    out = flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    n = F.col("copies")
+    # Position 1 of a kept version is the kept row itself; later positions are its copies.
+    first_reason = (F.when(~F.col("valid_date"), F.lit("bad_date"))
+                    .when(~F.col("is_kept"), F.lit("superseded"))
+                    .when(F.col("kept_dropped"), F.lit("no_close")))
+    other_reason = (F.when(~F.col("valid_date"), F.lit("bad_date"))
+                    .when(~F.col("is_kept"), F.lit("superseded"))
+                    .otherwise(F.lit("duplicate")))
+    reasons = F.array_compact(F.concat(
+        F.array(first_reason), F.array_repeat(other_reason, (n - 1).cast("int"))))
+    out = flagged.select("*", F.explode(reasons).alias("reason"))
     return out.select(
         F.col("raw_ts_code").alias("ts_code"), F.col("raw_trade_date").alias("trade_date"),
         *[F.col(f"{c}_text").alias(c) for c in PRICE_COLUMNS],
@@ -75,30 +79,22 @@ REPORT_CHECKS = ["total_rows", "exact_repeats", "bad_date", "bad_close", "supers
 
 
 def raw_bar_quality_report(raw: DataFrame) -> DataFrame:
-    """Counts of each defect class met while cleaning raw bars (one row per check).
-
-    Counts over raw rows come from one flagged pass; ``superseded`` counts
-    distinct rows, so copies are collapsed first (a map-side aggregated
-    distinct) and flagged again.
-    """
+    """Counts of each defect class met while cleaning raw bars (one row per check)."""
     flagged = flag_raw_bars(raw)
-    per_row = flagged.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count(F.when(~F.col("valid_date"), 1)).alias("bad_date"),
-        F.count(F.when(F.col("valid_date") & F.col("close").isNull(), 1)).alias("bad_close"),
+    n = F.col("copies")
+    counts = flagged.agg(
+        F.sum(n).alias("total_rows"),
+        (F.sum(n) - F.count(F.lit(1))).alias("exact_repeats"),
+        F.coalesce(F.sum(F.when(~F.col("valid_date"), n)), F.lit(0)).alias("bad_date"),
+        F.coalesce(F.sum(F.when(F.col("valid_date") & F.col("close").isNull(), n)), F.lit(0)).alias("bad_close"),
+        F.count(F.when(F.col("valid_date") & ~F.col("is_kept"), 1)).alias("superseded"),
         F.count(F.when(F.col("filled"), 1)).alias("filled_close"),
         F.count(F.when(F.col("is_kept") & F.col("kept_dropped"), 1)).alias("dropped_leading"),
         F.count(F.when(F.col("is_kept") & ~F.col("kept_dropped"), 1)).alias("clean_rows"),
     )
-    distinct = flag_raw_bars(raw.select(*RAW_BAR_COLUMNS).distinct()).agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count(F.when(F.col("valid_date") & ~F.col("is_kept"), 1)).alias("superseded"))
-    # Both sides are one row: join on a constant key.
-    both = per_row.withColumn("_k", F.lit(1)).join(distinct.withColumn("_k", F.lit(1)), "_k")
-    both = both.withColumn("exact_repeats", F.col("total_rows") - F.col("distinct_rows"))
     stacked = F.inline(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("n"))
                                  for c in REPORT_CHECKS]))
-    return both.select(stacked)
+    return counts.select(stacked)
 
 
 def restated_bars(raw: DataFrame) -> DataFrame:

@@ -12,17 +12,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_clean_bars_and_factors_share_one_shuffle(spark):
+def test_clean_bars_and_factors_share_the_symbol_shuffle(spark):
     folder = data_dir("sf0.001")
-    assert len(EXCHANGE.findall(_plan(reports.clean_bars(spark, folder)))) == 1
+    # One shuffle collapses copies (after map-side partial aggregation), one
+    # by symbol serves version choice, fill, numbering and all factors.
+    clean_plan = _plan(reports.clean_bars(spark, folder))
+    assert len(EXCHANGE.findall(clean_plan)) == 2
     plan = _plan(reports.compute_factors(spark, folder))
-    assert len(EXCHANGE.findall(plan)) == 1
+    assert len(EXCHANGE.findall(plan)) == 2
     assert "Python" not in plan and "Pandas" not in plan
 
 
-def test_holdings_take_two_shuffles_and_a_group_limit(spark):
+def test_holdings_take_one_more_shuffle_and_a_group_limit(spark):
     plan = _plan(reports.select_portfolio(spark, data_dir("sf0.001")))
-    assert len(EXCHANGE.findall(plan)) == 2
+    assert len(EXCHANGE.findall(plan)) == 3
     assert "WindowGroupLimit" in plan
 
 
