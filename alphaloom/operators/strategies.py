@@ -17,17 +17,34 @@ from alphaloom.operators.scoring import select_top, standardize
 from alphaloom.schemas import FACTOR_NAMES
 
 
-def weighted_score(factor_list: str = "factors", prefix: str = "z_") -> Column:
-    """Σ direction × weight × z over a strategy's factor list; NULL if any listed z is NULL.
+def strategy_weights(specs: DataFrame) -> DataFrame:
+    """One row per strategy: total ``w_<factor>`` (direction × weight, repeats summed) and
+    ``n_<factor>`` (how often the factor is listed) for each of the six factors.
 
-    Factor names match the z columns case-insensitively; repeated entries
-    count each time.
+    Factor names match case-insensitively.  The strategy table is
+    configuration (a handful of rows), so this is a tiny aggregate.
     """
-    zmap = F.create_map(*[x for c in FACTOR_NAMES for x in (F.lit(c), F.col(f"{prefix}{c}"))])
-    return F.aggregate(
-        factor_list, F.lit(0.0),
-        lambda acc, t: acc + t["direction"].cast("double") * t["weight"]
-        * F.try_element_at(zmap, F.lower(t["factor"])))
+    terms = strategy_terms(specs)
+    aggs = []
+    for c in FACTOR_NAMES:
+        hit = F.col("factor") == F.lit(c)
+        aggs += [F.coalesce(F.sum(F.when(hit, F.col("w"))), F.lit(0.0)).alias(f"w_{c}"),
+                 F.count(F.when(hit, 1)).alias(f"n_{c}")]
+    return terms.groupBy("strategy_id").agg(*aggs)
+
+
+def weighted_score(prefix: str = "z_") -> Column:
+    """Σ w × z over the factors a strategy lists; NULL if any listed z is NULL.
+
+    Expects the ``w_<factor>`` and ``n_<factor>`` columns of
+    :func:`strategy_weights` beside the z-scores; a plain arithmetic
+    expression, so it compiles into the surrounding stage.
+    """
+    total = F.lit(0.0)
+    for c in FACTOR_NAMES:
+        term = F.when(F.col(f"n_{c}") > 0, F.col(f"w_{c}") * F.col(f"{prefix}{c}")).otherwise(F.lit(0.0))
+        total = total + term
+    return total
 
 
 def strategy_terms(specs: DataFrame) -> DataFrame:
@@ -74,11 +91,11 @@ def eligible_rows(factors: DataFrame, members: DataFrame, specs: DataFrame) -> D
             & (F.col("out_date").isNull() | (F.col("trade_date") < F.col("out_date"))))
     member_of = keys.join(spells, cond).select("symbol", "trade_date", "universe").distinct()
     tags = keys.withColumn("universe", F.lit(None).cast("string")).unionByName(member_of)
-    strat = specs.select("strategy_id", F.col("universe").alias("_u"), "top_n", "factors", "start_date",
-                         "end_date")
+    strat = specs.select("strategy_id", F.col("universe").alias("_u"), "top_n", "start_date", "end_date")
+    strat = strat.join(strategy_weights(specs), "strategy_id")
     tagged = tags.join(F.broadcast(strat), tags["universe"].eqNullSafe(strat["_u"]))
     tagged = tagged.where(F.col("trade_date").between(F.col("start_date"), F.col("end_date")))
-    return tagged.join(factors, ["symbol", "trade_date"]).drop("universe", "_u")
+    return tagged.join(factors, ["symbol", "trade_date"]).drop("universe", "_u", "start_date", "end_date")
 
 
 def strategy_holdings(factors: DataFrame, members: DataFrame, specs: DataFrame) -> DataFrame:
