@@ -85,3 +85,27 @@ def extend_factors(stored_clean: DataFrame, new_raw: DataFrame, after, history:
     series = forward_fill(tail.unionByName(fresh)).where(F.col("close").isNotNull())
     factors = compute_factors(series.select("symbol", "trade_date", "close", "_new"), rsi_no_loss=rsi_no_loss)
     return factors.where(F.col("trade_date") > cutoff)
+
+
+def refresh_from(versions_since: DataFrame, clean_before: DataFrame) -> DataFrame:
+    """Clean bars for the kept versions of recent years, continuing earlier history.
+
+    ``versions_since`` holds every kept version dated in the years being
+    rebuilt; ``clean_before`` the stored clean bars of earlier years.  Each
+    symbol's fill starts from its last earlier close and its numbering from
+    its earlier row count — a per-symbol summary of the older years, so the
+    older partitions are read for two columns and never rewritten.
+    """
+    prior = clean_before.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("_offset"), F.max_by("close", "trade_date").alias("_seed_close"),
+        F.max("trade_date").alias("_seed_date"))
+    seeds = prior.select("symbol", F.col("_seed_date").alias("trade_date"),
+                         *[F.lit(None).cast("double").alias(c) for c in ("open", "high", "low")],
+                         F.col("_seed_close").alias("close"),
+                         *[F.lit(None).cast("double").alias(c) for c in ("vol", "amount")],
+                         F.lit(True).alias("_seed"))
+    rows = versions_since.select(*CLEAN_BAR_COLUMNS[:-1], F.lit(False).alias("_seed"))
+    filled = forward_fill(rows.unionByName(seeds)).where(~F.col("_seed") & F.col("close").isNotNull())
+    numbered = with_sequence(filled).join(prior.select("symbol", "_offset"), "symbol", "left")
+    return numbered.select(*CLEAN_BAR_COLUMNS[:-1],
+                           (F.col("row_num") + F.coalesce("_offset", F.lit(0))).cast("int").alias("row_num"))

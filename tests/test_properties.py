@@ -97,3 +97,22 @@ def test_least_squares_matches_numpy(spark):
     beta = np.linalg.lstsq(x, rows["fwd"].to_numpy(), rcond=None)[0]
     for term, b in zip(["intercept"] + learning.LINEAR_FEATURES, beta):
         assert abs(got[term] - b) <= 1e-6 * max(1.0, abs(b))
+
+
+def test_upsert_rewrites_only_touched_years(spark):
+    import os
+
+    from alphaloom.plans.stores import build_bar_store, read_clean_store, upsert_job
+    folder = data_dir("sf0.001")
+    raw = load_table(spark, folder, "raw_bars")
+    store = scratch_dir(spark, "test-store")
+    cutoff = F.col("loaded_at") < F.lit(dt.datetime(2023, 1, 1))
+    build_bar_store(spark, raw.where(cutoff), store)
+    old_year = os.path.join(store.removeprefix("file:"), "clean_bars", "year=2020")
+    before = sorted(os.listdir(old_year))
+    merged = upsert_job(spark, store, raw.where(~cutoff))
+    assert sorted(os.listdir(old_year)) == before
+    full = reports.clean_bars(spark, folder)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    again = upsert_job(spark, store, raw.where(~cutoff))
+    assert again.exceptAll(full).count() == 0 and read_clean_store(spark, store).count() == full.count()
