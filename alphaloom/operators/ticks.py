@@ -35,12 +35,13 @@ def first_deliveries(ticks: DataFrame, fields=ALL_FIELDS) -> DataFrame:
 
 
 def _invalid_reason():
-    return (F.when(F.col("price").isNull() | (F.col("price") <= 0), F.lit("bad_price"))
+    price = F.col("price")
+    return (F.when(price.isNull() | F.isnan(price) | (price <= 0), F.lit("bad_price"))
             .when(F.col("size").isNull() | (F.col("size") <= 0), F.lit("bad_size")))
 
 
 def clean_ticks(ticks: DataFrame, fields=ALL_FIELDS) -> DataFrame:
-    """Valid trades, first delivery kept: price present and positive, size positive.
+    """Valid trades, first delivery kept: price a positive number (not NaN), size positive.
 
     ``fields`` limits the trade fields carried along (all by default).
     """

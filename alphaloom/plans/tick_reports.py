@@ -28,7 +28,7 @@ first_delivery AS (
 ),
 clean_ticks AS (
   SELECT trade_id, ts_code AS symbol, trade_ts, recv_ts, price, size, side, venue, cond
-  FROM first_delivery WHERE delivery = 1 AND price IS NOT NULL AND price > 0 AND size > 0
+  FROM first_delivery WHERE delivery = 1 AND price IS NOT NULL AND NOT isnan(price) AND price > 0 AND size > 0
 )"""
 
 
