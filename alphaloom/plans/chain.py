@@ -125,9 +125,16 @@ def stage_counts_frame(spark: SparkSession, counts: dict) -> DataFrame:
     return spark.createDataFrame(rows, "stage string, row_count bigint")
 
 
-def stage_row_counts(raw: DataFrame, cfg: ResearchConfig = CORRECTED) -> DataFrame:
-    """Row count of every stage as one lazy union of counts (no driver round trip)."""
-    frames = research_chain(raw, cfg)
+def stage_row_counts(raw: DataFrame, cfg: ResearchConfig = CORRECTED, materialize=None) -> DataFrame:
+    """Row count of every stage as one union of counts (no driver round trip).
+
+    ``materialize`` (for example :func:`alphaloom.sources.stages.materialize`)
+    computes clean bars and holdings once instead of once per count.
+    """
+    keep = materialize or (lambda df: df)
+    clean = keep(clean_bars(raw))
+    holdings = keep(holdings_for(factors_for(clean, cfg), cfg))
+    frames = ChainFrames(clean, factors_for(clean, cfg), holdings, nav_for(holdings, clean, cfg))
     parts = [
         raw.agg(F.lit("raw").alias("stage"), F.count(F.lit(1)).alias("row_count")),
         frames.clean.agg(F.lit("clean").alias("stage"), F.count(F.lit(1)).alias("row_count")),

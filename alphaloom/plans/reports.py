@@ -167,7 +167,7 @@ FROM port"""
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of each stage: raw, clean, factors, holdings, nav."""
-    return chain.stage_row_counts(_raw(spark, data_dir), CORRECTED.with_top_n(TOP_N))
+    return chain.stage_row_counts(_raw(spark, data_dir), CORRECTED.with_top_n(TOP_N), materialize)
 
 
 STAGE_ROW_COUNTS_SQL = "WITH " + NAV_CTE.lstrip() + """
