@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom.config import CORRECTED, ResearchConfig
@@ -88,31 +88,41 @@ class ResearchRun:
     report: DataFrame
 
 
+def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with a row counter filled in by whichever action writes it (no second pass)."""
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
 def run_research(spark: SparkSession, raw: DataFrame, out_dir: str,
                  cfg: ResearchConfig = CORRECTED) -> ResearchRun:
     """Batch job: write every stage under ``out_dir`` and report row counts.
 
     Layout: ``clean_bars/``, ``factors/``, ``holdings/`` (Parquet),
     ``nav_curve/`` and ``latest_holdings/`` (one headed CSV file each).
+    Row counts are observed while each stage is written.
     """
     out = out_dir.rstrip("/")
-    counts = {"raw": raw.count()}
-
-    write_stage(clean_bars(raw), f"{out}/clean_bars")
+    raw_counted, raw_obs = _counted(raw)
+    clean_out, clean_obs = _counted(clean_bars(raw_counted))
+    write_stage(clean_out, f"{out}/clean_bars")
+    counts = {"raw": raw_obs.get["rows"], "clean": clean_obs.get["rows"]}
     clean = read_stage(spark, f"{out}/clean_bars")
-    counts["clean"] = clean.count()
 
-    write_stage(factors_for(clean, cfg), f"{out}/factors")
+    factors_out, obs = _counted(factors_for(clean, cfg))
+    write_stage(factors_out, f"{out}/factors")
+    counts["factors"] = obs.get["rows"]
     factors = read_stage(spark, f"{out}/factors")
-    counts["factors"] = factors.count()
 
-    write_stage(holdings_for(factors, cfg), f"{out}/holdings")
+    holdings_out, obs = _counted(holdings_for(factors, cfg))
+    write_stage(holdings_out, f"{out}/holdings")
+    counts["holdings"] = obs.get["rows"]
     holdings = read_stage(spark, f"{out}/holdings")
-    counts["holdings"] = holdings.count()
 
-    write_report_csv(nav_for(holdings, clean, cfg), f"{out}/nav_curve", ["trade_date"])
+    nav_out, obs = _counted(nav_for(holdings, clean, cfg))
+    write_report_csv(nav_out, f"{out}/nav_curve", ["trade_date"])
+    counts["nav"] = obs.get["rows"]
     nav = (spark.read.schema(NAV_CURVE).option("header", "true").csv(f"{out}/nav_curve"))
-    counts["nav"] = nav.count()
 
     write_report_csv(latest_holdings(holdings), f"{out}/latest_holdings", ["rank"])
     latest = (spark.read.schema(holdings.schema).option("header", "true")
