@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from alphaloom.config import AS_CODED, CORRECTED
 from alphaloom.functions import parse_compact_date, to_number
@@ -137,4 +136,3 @@ def test_wilder_rsi_matches_recursion(spark):
 def test_presets_differ_where_designed():
     assert CORRECTED.signal_delay == 1 and AS_CODED.signal_delay == 0
     assert CORRECTED.nav_method == "compound" and AS_CODED.nav_method == "geomean"
-    assert F is not None

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from alphaloom.operators import clean, research
 from alphaloom.plans import factor_reports, learning_reports, reports, stores, tick_reports
-from alphaloom.sources.csv_io import read_bars_csv_text
 from alphaloom.sources.stages import read_year_slice, scratch_dir, write_partitioned_by_year
 from alphaloom.sources.tables import load_table
 from tests.helpers import data_dir
