@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.operators.portfolio import backtest_next_day, backtest_same_day, nav_compound, nav_geomean
-from alphaloom.operators.scoring import select_top, standardize
+from alphaloom.operators.scoring import standardize, with_rank
 from alphaloom.schemas import FACTOR_NAMES
 
 
@@ -103,7 +103,8 @@ def strategy_holdings(factors: DataFrame, members: DataFrame, specs: DataFrame)
     elig = eligible_rows(factors, members, specs)
     z = standardize(elig, FACTOR_NAMES, by=("strategy_id", "trade_date"), flat=0.0)
     scored = z.select("strategy_id", "trade_date", "symbol", "top_n", weighted_score().alias("total_score"))
-    ranked = select_top(scored, n=1 << 30, by=("strategy_id", "trade_date"))
+    # Each strategy has its own N, so the cut is a column comparison after ranking.
+    ranked = with_rank(scored.where(F.col("total_score").isNotNull()), by=("strategy_id", "trade_date"))
     return ranked.where(F.col("rank") <= F.col("top_n")).select(
         "strategy_id", "trade_date", "symbol", "total_score", F.col("rank").cast("int"))
 
