@@ -7,7 +7,7 @@ from alphaloom.llm.toxicity import fit_toxicity, toxicity_scores
 RNG = random.Random(4)
 SYLLABLES = ["ba", "ke", "lo", "mu", "ti", "ran", "so", "pel"]
 VOCABULARY = ["".join(RNG.choices(SYLLABLES, k=RNG.randint(1, 4))) for _ in range(4000)]
-RUDE = ["grumbler", "zornig", "vexling"]
+RUDE = ["bumbler", "tornig", "lexling"]
 
 
 def _documents(n):
