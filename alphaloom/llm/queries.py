@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.llm import chat, decontamination, exact_dedup, licenses, mixing, sharding, simhash, toxicity
+from alphaloom.llm import (chat, decontamination, exact_dedup, licenses, lines, mixing, passages, sharding, simhash,
+                           toxicity)
 from alphaloom.sources.tables import load_table
 
 
@@ -85,3 +86,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = load_table(spark, data_dir, "labels").where(~held_out())
     scores = toxicity.toxicity_scores(load_table(spark, data_dir, "documents"), labels)
     return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that near-repeat a passage of another document."""
+    return passages.repeated_passages(load_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document that repeat an equal or near line of an earlier one."""
+    return lines.repeated_lines(load_table(spark, data_dir, "documents"))
