@@ -105,23 +105,3 @@ def clean_bars(raw: DataFrame) -> DataFrame:
     kept = mark_kept_versions(parsed).where("is_kept")
     filled = forward_fill(kept).where(F.col("close").isNotNull())
     return with_sequence(filled).select(*CLEAN_BAR_COLUMNS)
-
-
-def clean_bars_with_flags(raw: DataFrame) -> DataFrame:
-    """Every raw row with its fate: ``valid_date``, ``is_kept``, ``filled`` and ``dropped``.
-
-    Backs the quality report, the quarantine table and the restatement audit
-    with the same rules and the same single shuffle as :func:`clean_bars`.
-    """
-    parsed = parse_raw_bars(raw)
-    valid = parsed.where(F.col("trade_date").isNotNull())
-    marked = mark_kept_versions(valid)
-    w = running("symbol")
-    # The fill runs over kept versions only; superseded versions see NULL.
-    kept_close = F.when(F.col("is_kept"), F.col("close"))
-    flagged = marked.withColumn("filled_close", F.last(kept_close, ignorenulls=True).over(w))
-    return flagged.select(
-        "*",
-        (F.col("is_kept") & F.col("close").isNull() & F.col("filled_close").isNotNull()).alias("filled"),
-        (F.col("is_kept") & F.col("filled_close").isNull()).alias("dropped"),
-    )

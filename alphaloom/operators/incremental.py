@@ -12,14 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from alphaloom.operators.clean import forward_fill, parse_raw_bars, version_order, with_sequence
 from alphaloom.operators.factors import compute_factors
-from alphaloom.schemas import CLEAN_BAR_COLUMNS
+from alphaloom.schemas import CLEAN_BAR_COLUMNS, CLEAN_BARS
 
 VERSION_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "vol", "amount",
                    "open_text", "high_text", "low_text", "close_text", "vol_text", "amount_text",
                    "extract", "loaded_at"]
+VERSIONS = T.StructType([f for f in CLEAN_BARS.fields if f.name != "row_num"]
+                        + [T.StructField(c, T.StringType()) for c in VERSION_COLUMNS if c.endswith("_text") or c == "extract"]
+                        + [T.StructField("loaded_at", T.TimestampNTZType())])
 
 
 def best_versions(parsed: DataFrame) -> DataFrame:
@@ -51,19 +55,6 @@ def merge_versions(stored: DataFrame, new_raw: DataFrame) -> DataFrame:
     return best_versions(stored.select(*VERSION_COLUMNS).unionByName(incoming))
 
 
-def upsert_clean(stored_versions: DataFrame, stored_clean: DataFrame, new_raw: DataFrame):
-    """Merge new raw rows; return ``(versions, clean)`` after the merge.
-
-    Only symbols that received rows are refilled and renumbered; other
-    symbols' clean rows are carried over unchanged.
-    """
-    merged = merge_versions(stored_versions, new_raw)
-    touched = new_raw.select(F.col("ts_code").alias("symbol")).distinct()
-    refreshed = finalize(merged.join(touched, "symbol", "left_semi"))
-    kept = stored_clean.join(touched, "symbol", "left_anti")
-    return merged, kept.unionByName(refreshed)
-
-
 def extend_factors(stored_clean: DataFrame, new_raw: DataFrame, after, history: int = 60,
                    rsi_no_loss: float | None = 100.0) -> DataFrame:
     """Factor rows for dates after ``after`` only, using a bounded tail of stored history.

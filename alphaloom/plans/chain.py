@@ -1,7 +1,6 @@
 """The research chain: raw bars → clean bars → factors → holdings → NAV.
 
-``research_chain`` wires the stages as one lazy plan.  ``run_research``
-is the batch job: it writes every stage (Parquet for the stages, one CSV
+``run_research`` is the batch job: it writes every stage (Parquet for the stages, one CSV
 file each for the NAV curve and the latest holdings), reads each written
 stage back before the next one so lineage stays short and a lost executor
 only recomputes its own stage, and returns the row counts and metrics.
@@ -30,7 +29,7 @@ from alphaloom.operators.portfolio import (
 from alphaloom.operators.scoring import select_portfolio
 from alphaloom.schemas import NAV_CURVE
 from alphaloom.sources.csv_io import write_report_csv
-from alphaloom.sources.stages import read_stage, write_stage
+from alphaloom.sources.stages import read_stage, write_counted, write_stage
 
 
 def factors_for(bars: DataFrame, cfg: ResearchConfig = CORRECTED) -> DataFrame:
@@ -69,15 +68,6 @@ class ChainFrames:
     nav: DataFrame
 
 
-def research_chain(raw: DataFrame, cfg: ResearchConfig = CORRECTED) -> ChainFrames:
-    """All stages as one lazy plan (nothing is computed until an action)."""
-    clean = clean_bars(raw)
-    factors = factors_for(clean, cfg)
-    holdings = holdings_for(factors, cfg)
-    nav = nav_for(holdings, clean, cfg)
-    return ChainFrames(clean, factors, holdings, nav)
-
-
 @dataclass
 class ResearchRun:
     out_dir: str
@@ -88,51 +78,34 @@ class ResearchRun:
     report: DataFrame
 
 
-def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    """``df`` with a row counter filled in by whichever action writes it (no second pass)."""
-    obs = Observation()
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def run_research(spark: SparkSession, raw: DataFrame, out_dir: str,
                  cfg: ResearchConfig = CORRECTED) -> ResearchRun:
     """Batch job: write every stage under ``out_dir`` and report row counts.
 
     Layout: ``clean_bars/``, ``factors/``, ``holdings/`` (Parquet),
     ``nav_curve/`` and ``latest_holdings/`` (one headed CSV file each).
-    Row counts are observed while each stage is written.
+    ``metrics/`` and ``report/`` (one row each).  Row counts are observed
+    while each stage is written.
     """
     out = out_dir.rstrip("/")
-    raw_counted, raw_obs = _counted(raw)
-    clean_out, clean_obs = _counted(clean_bars(raw_counted))
-    write_stage(clean_out, f"{out}/clean_bars")
-    counts = {"raw": raw_obs.get["rows"], "clean": clean_obs.get["rows"]}
+    raw_rows = Observation()
+    counts = {"clean": write_counted(clean_bars(raw.observe(raw_rows, F.count(F.lit(1)).alias("rows"))), f"{out}/clean_bars")}
+    counts = {"raw": raw_rows.get["rows"]} | counts
     clean = read_stage(spark, f"{out}/clean_bars")
-
-    factors_out, obs = _counted(factors_for(clean, cfg))
-    write_stage(factors_out, f"{out}/factors")
-    counts["factors"] = obs.get["rows"]
-    factors = read_stage(spark, f"{out}/factors")
-
-    holdings_out, obs = _counted(holdings_for(factors, cfg))
-    write_stage(holdings_out, f"{out}/holdings")
-    counts["holdings"] = obs.get["rows"]
+    counts["factors"] = write_counted(factors_for(clean, cfg), f"{out}/factors")
+    counts["holdings"] = write_counted(holdings_for(read_stage(spark, f"{out}/factors"), cfg), f"{out}/holdings")
     holdings = read_stage(spark, f"{out}/holdings")
 
-    nav_out, obs = _counted(nav_for(holdings, clean, cfg))
-    write_report_csv(nav_out, f"{out}/nav_curve", ["trade_date"])
-    counts["nav"] = obs.get["rows"]
-    nav = (spark.read.schema(NAV_CURVE).option("header", "true").csv(f"{out}/nav_curve"))
-
+    nav_rows = Observation()
+    write_report_csv(nav_for(holdings, clean, cfg).observe(nav_rows, F.count(F.lit(1)).alias("rows")),
+                     f"{out}/nav_curve", ["trade_date"])
+    counts["nav"] = nav_rows.get["rows"]
+    nav = spark.read.schema(NAV_CURVE).option("header", "true").csv(f"{out}/nav_curve")
     write_report_csv(latest_holdings(holdings), f"{out}/latest_holdings", ["rank"])
-    latest = (spark.read.schema(holdings.schema).option("header", "true")
-              .csv(f"{out}/latest_holdings"))
-    return ResearchRun(out, counts, nav, latest, sql_metrics(nav), performance_report(nav))
-
-
-def stage_counts_frame(spark: SparkSession, counts: dict) -> DataFrame:
-    rows = [(k, int(v)) for k, v in counts.items()]
-    return spark.createDataFrame(rows, "stage string, row_count bigint")
+    latest = spark.read.schema(holdings.schema).option("header", "true").csv(f"{out}/latest_holdings")
+    write_stage(sql_metrics(nav), f"{out}/metrics")
+    write_stage(performance_report(nav), f"{out}/report")
+    return ResearchRun(out, counts, nav, latest, read_stage(spark, f"{out}/metrics"), read_stage(spark, f"{out}/report"))
 
 
 def stage_row_counts(raw: DataFrame, cfg: ResearchConfig = CORRECTED, materialize=None) -> DataFrame:

@@ -132,26 +132,9 @@ LATEST_HOLDINGS_SQL = "WITH " + HOLDINGS_CTE.lstrip() + """
 SELECT * FROM holdings WHERE trade_date = (SELECT max(trade_date) FROM holdings) ORDER BY rank"""
 
 
-def _run_chain(spark: SparkSession, data_dir: str, cfg, name: str):
-    out_dir = scratch_dir(spark, name)
-    return chain.run_research(spark, _raw(spark, data_dir), out_dir, cfg)
-
-
-def factor_research_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole chain as designed, every stage written; returns the NAV curve read back."""
-    run = _run_chain(spark, data_dir, CORRECTED.with_top_n(TOP_N), "research-corrected")
-    return run.nav
-
-
 FACTOR_RESEARCH_CORRECTED_SQL = NAV_CURVE_SQL
 
 
-def factor_research_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole chain under the AS_CODED preset (same-day returns, geometric-mean NAV); NAV read back."""
-    run = _run_chain(spark, data_dir, AS_CODED.with_top_n(TOP_N), "research-as-coded")
-    return run.nav
-
-
 FACTOR_RESEARCH_AS_CODED_SQL = "WITH " + CLEAN_BARS_CTE.lstrip() + factors_cte("NULL") + \
     holdings_cte(30, False) + RETURNS_CTE + """,
 port AS (

@@ -8,11 +8,10 @@ the whole chain.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,8 +22,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
         if checkpoint:
             root = checkpoint.rsplit("/", 1)[0]
     if not root:
-        # Only reached in a session that names no shared folder (a local
-        # test session); a cluster must set spark.checkpoint.dir.
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="alphaloom-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -33,10 +32,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder ``<checkpoint dir>/alphaloom/<name>-<unique id>`` for one run."""
     root = _checkpoint_root(spark)
-    path = f"{root}/alphaloom/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/alphaloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -60,6 +56,13 @@ def write_stage(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Write a stage and return its row count, observed during the write."""
+    counted = Observation()
+    write_stage(df.observe(counted, F.count(F.lit(1)).alias("rows")), path, partition_by)
+    return counted.get["rows"]
+
+
 def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
