@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.llm.components import components
+from alphaloom.llm.slots import bit_set, with_member
 from alphaloom.llm.text import whole_text
 from alphaloom.sources.stages import materialize
 
@@ -55,8 +56,11 @@ def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     length = F.length("line")
     index = lines.select(F.col("id").alias("a"), F.explode(F.array(*_index_keys(F.col("line"), length, edits))).alias("key"))
     probes = lines.select(F.col("id").alias("b"), F.explode(F.array(*_probe_keys(F.col("line"), length, edits))).alias("key"))
-    pairs = index.join(probes, "key").where("a != b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = materialize(index.join(probes, "key").where("a != b").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    # Only lines that are part of a pair are dealt out again with their text.
+    paired = bit_set(pairs.select(F.explode(F.array("a", "b")).alias("id")), F.col("id"))
+    lines = with_member(lines, F.col("id"), paired, "_paired").where("_paired").select("id", "line")
     first, second = lines.toDF("a", "_first"), lines.toDF("b", "_second")
     return (pairs.join(first, "a").join(second, "b")
             .where(F.levenshtein("_first", "_second", edits) >= 0).select("a", "b"))
