@@ -64,12 +64,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc
     held = [bit_set(keys, key) for key in (first, second)]
     rows = docs.select(F.col(id_col).alias("_id"), word_array(ascii_lower(whole_text(text_col))).alias("_words"))
     rows = rows.withColumn("_at", F.explode(_windows(F.col("_words"))))
-    found = None
-    for seed in _seeds(F.col("_words"), F.col("_at")):
-        hits = rows.withColumn("_seed", seed)
-        for name, key, slots in zip(("_one", "_two"), (first, second), held):
-            hits = with_member(hits, key, slots, name).where(name)
-        found = hits if found is None else found.unionAll(hits)
+    found = rows.withColumn("_seed", F.explode(F.array(*_seeds(F.col("_words"), F.col("_at")))))
+    for name, key, slots in zip(("_one", "_two"), (first, second), held):
+        found = with_member(found, key, slots, name).where(name)
     around = F.greatest(F.col("_at") - (PASSAGE_WORDS - 1), F.lit(0))
     near = found.select("_id", F.col("_seed").alias("_hit"), "_at", around.alias("_from"),
                         F.slice("_words", around + 1, 2 * PASSAGE_WORDS).alias("_near"))
