@@ -52,15 +52,16 @@ def _probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
 
 
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs (a, b) of ids of distinct ``lines`` (id, line) that ``edits`` edits or fewer turn into each other."""
+    """Pairs (a, b) of ids of ``lines`` (id, line) that ``edits`` edits or fewer turn into each other; repeated rows are merged."""
     length = F.length("line")
-    index = lines.select(F.col("id").alias("a"), F.explode(F.array(*_index_keys(F.col("line"), length, edits))).alias("key"))
-    probes = lines.select(F.col("id").alias("b"), F.explode(F.array(*_probe_keys(F.col("line"), length, edits))).alias("key"))
+    distinct = lines.distinct()
+    index = distinct.select(F.col("id").alias("a"), F.explode(F.array(*_index_keys(F.col("line"), length, edits))).alias("key"))
+    probes = distinct.select(F.col("id").alias("b"), F.explode(F.array(*_probe_keys(F.col("line"), length, edits))).alias("key"))
     pairs = materialize(index.join(probes, "key").where("a != b").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     # Only lines that are part of a pair are dealt out again with their text.
     paired = bit_set(pairs.select(F.explode(F.array("a", "b")).alias("id")), F.col("id"))
-    lines = with_member(lines, F.col("id"), paired, "_paired").where("_paired").select("id", "line")
+    lines = with_member(lines, F.col("id"), paired, "_paired").where("_paired").select("id", "line").distinct()
     first, second = lines.toDF("a", "_first"), lines.toDF("b", "_second")
     return (pairs.join(first, "a").join(second, "b")
             .where(F.levenshtein("_first", "_second", edits) >= 0).select("a", "b"))
@@ -78,7 +79,7 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     """
     every = docs.select(F.col(id_col).alias("_id"), F.posexplode(F.split(whole_text(text_col), "\n", -1)).alias("_at", "line"))
     long_ = every.where(F.length("line") >= min_chars)
-    lines = long_.select("line").distinct().select(F.xxhash64("line").alias("id"), "line")
+    lines = long_.select(F.xxhash64("line").alias("id"), "line")
     groups = components(near_lines(lines, edits))
     placed = (every.select("_id", "_at", F.when(F.length("line") >= min_chars, F.xxhash64("line")).alias("_line"))
               .join(groups, F.col("_line") == F.col("node"), "left")
