@@ -99,7 +99,7 @@ def test_least_squares_matches_numpy(spark):
 
 
 def test_upsert_rewrites_only_touched_years(spark):
-    import os
+    from pathlib import Path
 
     from alphaloom.plans.stores import build_bar_store, read_clean_store, upsert_job
     folder = data_dir("sf0.001")
@@ -107,10 +107,13 @@ def test_upsert_rewrites_only_touched_years(spark):
     store = scratch_dir(spark, "test-store")
     cutoff = F.col("loaded_at") < F.lit(dt.datetime(2023, 1, 1))
     build_bar_store(spark, raw.where(cutoff), store)
-    old_year = os.path.join(store.removeprefix("file:"), "clean_bars", "year=2020")
-    before = sorted(os.listdir(old_year))
+
+    def old_files():
+        return sorted(Path(store.removeprefix("file:"), "clean_bars").glob("bucket=*/year=2020/*.parquet"))
+
+    before = old_files()
     merged = upsert_job(spark, store, raw.where(~cutoff))
-    assert sorted(os.listdir(old_year)) == before
+    assert before and old_files() == before
     full = reports.clean_bars(spark, folder)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     again = upsert_job(spark, store, raw.where(~cutoff))
