@@ -20,6 +20,8 @@ from alphaloom.sources.stages import materialize
 EDITS = 2
 #: Shorter lines carry too little text to be called repetitions and always stay.
 MIN_CHARS = 20
+#: Frequent letters, whose counts tell lines apart that merely share a segment.
+COUNTED = "aehilnorst"
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -39,7 +41,10 @@ def _index_keys(line: Column, length: Column, edits: int) -> list[Column]:
 
 
 def _probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
-    """Substrings that may equal a segment of a line of the same length or up to ``edits`` characters shorter."""
+    """Substrings that may equal a segment of a line of the same length or up to ``edits`` characters shorter.
+
+    A line's own segments are left out: the index has them.
+    """
     keys = []
     for less in range(edits + 1):
         shorter = length - less
@@ -47,17 +52,39 @@ def _probe_keys(line: Column, length: Column, edits: int) -> list[Column]:
             start, size = _segment(shorter, i, edits)
             # At most i edits stand before the segment, or at most edits - i behind it.
             for shift in range(max(-i, less - (edits - i)), min(i, less + edits - i) + 1):
-                keys.append(_key(shorter, i, F.substr(line, start + shift, size)))
+                if less or shift:
+                    keys.append(_key(shorter, i, F.substr(line, start + shift, size)))
     return keys
 
 
+def _letters(line: Column) -> Column:
+    """How often each of COUNTED stands in the line, modulo 4, as a code in which an edit changes two bits at most.
+
+    The code of a count (0, 1, 3, 2) differs in one bit from that of the next.
+    """
+    code = F.lit(0)
+    for i, letter in enumerate(COUNTED):
+        n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(letter)))
+        code = code.bitwiseOR(F.shiftleft(n.bitwiseXOR(F.shiftright(n, 1)).bitwiseAND(F.lit(3)), 2 * i))
+    return code
+
+
 def near_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Pairs (a, b) of ids of ``lines`` (id, line) that ``edits`` edits or fewer turn into each other; repeated rows are merged."""
-    length = F.length("line")
-    distinct = lines.distinct()
-    index = distinct.select(F.col("id").alias("a"), F.explode(F.array(*_index_keys(F.col("line"), length, edits))).alias("key"))
-    probes = distinct.select(F.col("id").alias("b"), F.explode(F.array(*_probe_keys(F.col("line"), length, edits))).alias("key"))
-    pairs = materialize(index.join(probes, "key").where("a != b").select(
+    """Pairs (a, b) of ids of ``lines`` (id, line) that ``edits`` edits or fewer turn into each other; repeated rows are merged.
+
+    Many variants of one long line share segments; the join drops those whose
+    letter counts already tell them too far apart.
+    """
+    line, length = F.col("line"), F.length("line")
+    distinct = lines.withColumn("letters", _letters(line)).distinct()
+    index = distinct.select("id", "letters", F.explode(F.array(*_index_keys(line, length, edits))).alias("key"))
+    probes = distinct.select("id", "letters", F.explode(F.array(*_probe_keys(line, length, edits))).alias("key"))
+    # Every column is renamed on both sides, so that both joins read the same shuffled index.
+    first = index.toDF("a", "_a_letters", "_a_key")
+    close = F.bit_count(F.col("_a_letters").bitwiseXOR(F.col("_b_letters"))) <= 2 * edits
+    found = [first.join(second.toDF("b", "_b_letters", "_b_key"), (F.col("_a_key") == F.col("_b_key")) & apart & close)
+             for second, apart in ((index, F.col("a") < F.col("b")), (probes, F.col("a") != F.col("b")))]
+    pairs = materialize(found[0].union(found[1]).select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     # Only lines that are part of a pair are dealt out again with their text.
     paired = bit_set(pairs.select(F.explode(F.array("a", "b")).alias("id")), F.col("id"))
