@@ -52,12 +52,13 @@ def fundamental_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return fund_ops.fundamental_factors(reports._clean(spark, data_dir), _reports(spark, data_dir))
 
 
-FUNDAMENTAL_FACTORS_SQL = "WITH " + CLEAN_BARS_CTE.lstrip() + PIT_CTE + """
+FUNDAMENTAL_FACTORS = """
 SELECT p.symbol, p.trade_date, p.roe_ttm,
        CASE WHEN b.close <> 0 THEN p.eps_ttm / b.close END AS ep,
        CASE WHEN b.close <> 0 THEN p.bps / b.close END AS bp,
        CASE WHEN b.close * p.shares_out > 0 THEN ln(b.close * p.shares_out) END AS log_mcap
 FROM pit p JOIN clean_bars b USING (symbol, trade_date)"""
+FUNDAMENTAL_FACTORS_SQL = "WITH " + CLEAN_BARS_CTE.lstrip() + PIT_CTE + FUNDAMENTAL_FACTORS
 
 
 def restated_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +118,13 @@ def _zn(col: str) -> str:
             f"ELSE ({col} - avg({col}) {d}) / stddev_samp({col}) {d} END AS z_{col}")
 
 
-INDUSTRY_NEUTRAL_ZSCORE_SQL = "WITH " + FACTORS_CTE.lstrip() + """,
-j AS (SELECT f.*, s.industry_code FROM factors f LEFT JOIN securities s ON s.ts_code = f.symbol)
+_INDUSTRY_CTE = """,
+j AS (SELECT f.*, s.industry_code FROM factors f LEFT JOIN securities s ON s.ts_code = f.symbol)"""
+INDUSTRY_ZSCORES = """
 SELECT symbol, trade_date, industry_code, """ + ", ".join(
     _zn(c) for c in ("ret_1m", "vol_20", "ret_3m", "rsi", "roe_ttm", "ep")) + "\nFROM j"
+INDUSTRY_FACTORS_CTE = FACTORS_CTE + _INDUSTRY_CTE
+INDUSTRY_NEUTRAL_ZSCORE_SQL = "WITH " + INDUSTRY_FACTORS_CTE.lstrip() + INDUSTRY_ZSCORES
 
 _SECTOR_CTE = """,
 sector_of AS (

@@ -26,7 +26,7 @@ from alphaloom.sources.tables import load_table
 log = logging.getLogger(__name__)
 
 
-def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table, log its row count and read it back."""
     log.info("%s: %d rows", name, write_counted(rows, f"{folder}/{name}"))
     return read_stage(rows.sparkSession, f"{folder}/{name}")
@@ -34,20 +34,20 @@ def _stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 def clean_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Clean typed daily bars from the vendor's raw text bars."""
-    return _stored(cleaned(load_table(spark, data_dir, "raw_bars")), folder or scratch_dir(spark, "clean"), "clean_bars")
+    return stored(cleaned(load_table(spark, data_dir, "raw_bars")), folder or scratch_dir(spark, "clean"), "clean_bars")
 
 
 def compute_factors(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The six per-symbol factors, from the clean bars written beside them."""
     folder = folder or scratch_dir(spark, "factors")
-    return _stored(chain.factors_for(clean_bars(spark, data_dir, folder)), folder, "factors")
+    return stored(chain.factors_for(clean_bars(spark, data_dir, folder)), folder, "factors")
 
 
 def select_portfolio(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The best 30 symbols of every date."""
     folder = folder or scratch_dir(spark, "portfolio")
     factors = compute_factors(spark, data_dir, folder)
-    return _stored(chain.holdings_for(factors, CORRECTED.with_top_n(reports.TOP_N)), folder, "holdings")
+    return stored(chain.holdings_for(factors, CORRECTED.with_top_n(reports.TOP_N)), folder, "holdings")
 
 
 def _research(spark: SparkSession, data_dir: str, cfg, name: str) -> DataFrame:
@@ -81,27 +81,27 @@ def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trades, each by its first delivery; invalid prints are set aside in a second table."""
     folder = scratch_dir(spark, "ticks")
     ticks = load_table(spark, data_dir, "ticks")
-    _stored(tick_ops.tick_quarantine(ticks), folder, "invalid_prints")
-    return _stored(tick_ops.clean_ticks(ticks), folder, "clean_ticks")
+    stored(tick_ops.tick_quarantine(ticks), folder, "invalid_prints")
+    return stored(tick_ops.clean_ticks(ticks), folder, "clean_ticks")
 
 
 def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw bars that cleaning sets aside, with the reason, beside the clean table."""
     folder = scratch_dir(spark, "quarantine")
     clean_bars(spark, data_dir, folder)
-    return _stored(quality.quarantine_bad_bars(load_table(spark, data_dir, "raw_bars")), folder, "quarantine")
+    return stored(quality.quarantine_bad_bars(load_table(spark, data_dir, "raw_bars")), folder, "quarantine")
 
 
 def raw_bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each defect met while cleaning, beside the clean table."""
     folder = scratch_dir(spark, "quality")
     clean_bars(spark, data_dir, folder)
-    return _stored(quality.raw_bar_quality_report(load_table(spark, data_dir, "raw_bars")), folder, "quality_report")
+    return stored(quality.raw_bar_quality_report(load_table(spark, data_dir, "raw_bars")), folder, "quality_report")
 
 
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of every exported NAV curve."""
-    return _stored(nav_exports.dashboard_metrics(spark, data_dir), scratch_dir(spark, "dashboard"), "metrics")
+    return stored(nav_exports.dashboard_metrics(spark, data_dir), scratch_dir(spark, "dashboard"), "metrics")
 
 
 def strategy_sweep_nav(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +115,4 @@ def learned_factor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = learning_reports.learned_weights_out_of_sample_ic(spark, data_dir)
     correlation = [c for c, kind in scores.dtypes if kind == "double"][0]
     log.info("out-of-sample rank correlation: %s", scores.agg(F.avg(correlation)).first()[0])
-    return _stored(learning_reports.learned_factor_weights(spark, data_dir), scratch_dir(spark, "weights"), "weights")
+    return stored(learning_reports.learned_factor_weights(spark, data_dir), scratch_dir(spark, "weights"), "weights")

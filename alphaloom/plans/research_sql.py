@@ -102,7 +102,8 @@ def _z(col: str, flat: bool) -> str:
             f"ELSE ({col} - avg({col}) {d}) / stddev_samp({col}) {d} END")
 
 
-def holdings_cte(n: int = 30, flat: bool = True) -> str:
+def holdings_cte(n: int = 30, flat: bool = True, zscores: str | None = None, factors: str = "factors") -> str:
+    """Scores, ranks and holdings of a table of factors, or of z-scores selected otherwise."""
     zs = ",\n         ".join(f"{_z(c, flat)} AS z_{c}" for c in _SIGNS)
     total = " ".join(f"{s} z_{c}" for c, s in _SIGNS.items()).lstrip("+ ")
     if flat:
@@ -117,12 +118,13 @@ def holdings_cte(n: int = 30, flat: bool = True) -> str:
                                ORDER BY total_score DESC NULLS LAST, symbol) AS rank
   FROM scores
 )"""
-    return f""",
-zscores AS (
+    zscores = zscores or f"""
   SELECT symbol, trade_date,
          {zs}
-  FROM factors
-),
+  FROM {factors}
+"""
+    return f""",
+zscores AS ({zscores}),
 scores AS (
   SELECT trade_date, symbol, ({total}) / 6.0 AS total_score FROM zscores
 ),
@@ -150,7 +152,8 @@ calendar AS (
   FROM (SELECT DISTINCT trade_date FROM clean_bars)
 )"""
 
-NAV_CTE = HOLDINGS_CTE + RETURNS_CTE + """,
+# Next-day returns and compounded NAV of the table named holdings.
+NAV_OF_HOLDINGS_CTE = RETURNS_CTE + """,
 earned AS (
   SELECT c.next_date AS trade_date, h.symbol,
          CASE WHEN r.symbol IS NULL THEN 0.0 ELSE r.ret END AS earned
@@ -168,6 +171,8 @@ nav_curve AS (
   WHERE c.trade_date >= (SELECT min(trade_date) FROM holdings)
 )"""
 
+NAV_CTE = HOLDINGS_CTE + NAV_OF_HOLDINGS_CTE
+
 PERFORMANCE_CTE = """,
 nav_points AS (
   SELECT trade_date, port_ret, port_nav,
