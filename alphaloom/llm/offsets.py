@@ -21,11 +21,13 @@ def running_total(rows: DataFrame, group: str, order: list[str], value: str, nam
     is never null.
     """
     bucketed = rows.withColumn("_bucket", F.shiftright(order[0], 64 - BUCKET_BITS))
+    # One key for group and bucket: with two, Spark would deal the rows by the group alone, as the sums are.
+    cell = F.struct(group, "_bucket").alias("_cell")
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (bucketed.groupBy(group, "_bucket").agg(F.sum(value).alias("_sum"))
-              .select(group, "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start")))
-    inside = (Window.partitionBy(group, "_bucket").orderBy(*order)
+              .select(cell, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start")))
+    inside = (Window.partitionBy("_cell").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, -1))
-    return (bucketed.join(starts, [group, "_bucket"])
+    return (bucketed.withColumn("_cell", cell).join(starts, "_cell")
             .withColumn(name, F.col("_start") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
-            .drop("_bucket", "_start"))
+            .drop("_bucket", "_start", "_cell"))
