@@ -1,6 +1,9 @@
 """Toxicity from two class-conditional language models with shared backoff.
 
-Words are predicted letter by letter from the letters before them.  Each
+Words are predicted letter by letter from the letters before them: the first
+ones from the whole beginning of the word, all later ones, in compounds and in
+scripts without spaces, from the longest run of letters right before them that
+tells the classes apart.  Each
 class (toxic, ordinary) has a Kneser-Ney model of its labelled documents:
 counts are discounted, and the discounted mass goes to the distribution that
 both classes share, counted over the whole corpus.  Continuations whose rates
@@ -24,8 +27,10 @@ from alphaloom.shipping import ship_by_value
 
 #: Labelled documents per class that the models are fitted on, at most.
 MAX_LABELLED = 20_000
-#: Letters of a word that are predicted; the first is only read, as it mostly tells languages apart.
+#: Letters of a history and its continuation together; a word's first letter is only read, as it mostly tells languages apart.
 LETTERS, READ_ONLY = 7, 1
+#: Marks runs of letters that can stand anywhere in a word.
+INSIDE = "-"
 DISCOUNT = 0.75
 #: Least likelihood-ratio statistic at which a continuation counts as different between the classes.
 SIGNIFICANCE = 20.0
@@ -50,6 +55,15 @@ def prefixes(word: str) -> list[str]:
     return [stem[:k] for k in range(READ_ONLY, len(stem) + 1)]
 
 
+def expressions(word: str) -> list[str]:
+    """All histories and continuations of a word: its prefixes and, if it goes on after them, every run of up to LETTERS letters."""
+    found = prefixes(word)
+    if len(word) >= LETTERS:
+        whole = word + "$"
+        found += [INSIDE + whole[max(0, end - n):end] for end in range(1, len(whole) + 1) for n in range(1, min(LETTERS, end) + 1)]
+    return found
+
+
 class _Evidence(dict):
     """Log-likelihood difference of every word met so far."""
 
@@ -60,11 +74,23 @@ class _Evidence(dict):
     def __missing__(self, word: str) -> float:
         known = (word + "$")[:READ_ONLY + 1] in self.starts
         value = sum(self.differences.get(p, 0.0) for p in prefixes(word)) if known else 0.0
-        if len(self) < 1_000_000:  # later words are worked out anew each time
+        whole = word + "$"
+        for end in range(LETTERS + 1, len(whole) + 1):
+            for n in range(LETTERS, 1, -1):
+                found = self.differences.get(INSIDE + whole[end - n:end])
+                if found:
+                    value += found
+                    break
+        if len(self) < 1_000_000 and len(word) < 50:  # others are worked out anew each time
             self[word] = value
         return value
 
 
+def _length(found: list[str]) -> float:
+    """Number of words; text without spaces counts by its letters."""
+    return max(len(found), sum(map(len, found)) / LETTERS)
+
+
 @dataclass
 class ToxicityModel:
     """Log-likelihood differences of letter continuations and their mapping to a probability."""
@@ -81,7 +107,7 @@ class ToxicityModel:
             known = _Evidence(self.differences)
             for texts in batches:
                 found = map(words, texts)
-                yield pd.Series([sum(map(known.__getitem__, w)) / (len(w) + PRIOR_WORDS) for w in found], dtype="float64")
+                yield pd.Series([sum(map(known.__getitem__, w)) / (_length(w) + PRIOR_WORDS) for w in found], dtype="float64")
 
         return of(text)
 
@@ -91,25 +117,33 @@ class ToxicityModel:
 
 
 def _class_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per batch and prefix: occurrences and documents of each class."""
+    """Per part of a batch and expression: occurrences and documents of each class."""
+
+    def table() -> pd.DataFrame:
+        by_prefix = [_by_prefix(counts) for counts in occurrences]
+        keys = list(set(documents[0]) | set(documents[1]))
+        return pd.DataFrame({"prefix": keys} | {
+            f"{name}{c}": [counts[c][k] for k in keys]
+            for name, counts in (("n", by_prefix), ("d", documents)) for c in (0, 1)})
+
     for frame in frames:
         occurrences: tuple[Counter, Counter] = (Counter(), Counter())
         documents: tuple[Counter, Counter] = (Counter(), Counter())
         for text, label in zip(frame["_text"], frame["_label"]):
             found = words(text)
             occurrences[label].update(found)
-            documents[label].update({p for w in set(found) for p in prefixes(w)})
-        by_prefix = [_by_prefix(counts) for counts in occurrences]
-        keys = list(set(documents[0]) | set(documents[1]))
-        yield pd.DataFrame({"prefix": keys} | {
-            f"{name}{c}": [counts[c][k] for k in keys]
-            for name, counts in (("n", by_prefix), ("d", documents)) for c in (0, 1)})
+            documents[label].update({p for w in set(found) for p in expressions(w)})
+            # Text without spaces has few expressions in common, so memory is kept within bounds.
+            if len(documents[0]) + len(documents[1]) > 1_000_000:
+                yield table()
+                occurrences, documents = (Counter(), Counter()), (Counter(), Counter())
+        yield table()
 
 
 def _by_prefix(counts: Counter, wanted: set[str] | None = None) -> Counter:
     found: Counter = Counter()
     for word, n in counts.items():
-        for p in prefixes(word):
+        for p in expressions(word):
             if wanted is None or p in wanted:
                 found[p] += n
     return found
@@ -121,7 +155,8 @@ def _significant(labelled: DataFrame) -> DataFrame:
               .mapInPandas(_class_counts, "prefix string, n0 long, n1 long, d0 long, d1 long")
               .groupBy("prefix").agg(*[F.sum(c).alias(c) for c in ("n0", "n1", "d0", "d1")]))
     # A history's own counts stand beside those of its continuations.
-    before = F.when(F.length("prefix") > READ_ONLY, F.expr("left(prefix, length(prefix) - 1)"))
+    shortest = F.when(F.startswith("prefix", F.lit(INSIDE)), len(INSIDE) + 1).otherwise(READ_ONLY)
+    before = F.when(F.length("prefix") > shortest, F.expr("left(prefix, length(prefix) - 1)"))
     joined = counts.withColumn("history", F.explode(F.array(before, F.col("prefix")))).where("history IS NOT NULL")
     own, siblings = F.col("prefix") == F.col("history"), Window.partitionBy("history")
     for c in (0, 1):

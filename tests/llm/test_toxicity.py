@@ -40,3 +40,29 @@ def test_without_labels(spark):
     assert [r["predicted"] for r in toxicity_scores(docs, labels).collect()] == [0, 0]
     assert toxicity_scores(docs.limit(0), labels).count() == 0
     assert fit_toxicity(docs, labels.limit(0)).differences == {}
+
+
+def test_late_letters_count(spark):
+    """Rude parts at the end of compounds and in paragraphs without spaces."""
+    rng = random.Random(3)
+
+    def compound(rude):
+        return "".join(rng.choices(SYLLABLES, k=5)) + (rng.choice(RUDE) if rude else "".join(rng.choices(SYLLABLES, k=3)))
+
+    def paragraph(rude):
+        chars = [chr(0x4E00 + rng.randrange(300)) for _ in range(120)]
+        for _ in range(6 if rude else 0):
+            chars.insert(rng.randrange(20, len(chars)), "\u7532\u4e59\u4e19")
+        return "".join(chars)
+
+    rows = []
+    for i in range(1200):
+        toxic = i % 3 == 0
+        text = paragraph(toxic) if i % 2 else " ".join(compound(toxic and k % 5 == 0) for k in range(40))
+        rows.append((i, text, int(toxic)))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, x) for i, _, x in rows if i % 5], "doc_id long, toxic int")
+    predicted = {r["doc_id"]: r["predicted"] for r in toxicity_scores(docs, labels).collect()}
+    for script in (0, 1):
+        test = [predicted[i] == x for i, _, x in rows if i % 5 == 0 and i % 2 == script]
+        assert sum(test) / len(test) > 0.95
