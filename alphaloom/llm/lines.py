@@ -18,7 +18,7 @@ from alphaloom.llm.text import whole_text
 from alphaloom.sources.stages import materialize
 
 EDITS = 2
-#: Shorter lines carry too little text to be called repetitions and always stay.
+#: A few edits turn shorter lines into quite different ones, so that they repeat only equal lines.
 MIN_CHARS = 20
 #: Frequent letters, whose counts tell lines apart that merely share a segment.
 COUNTED = "aehilnorst"
@@ -100,15 +100,15 @@ def repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
 
     A line is repeated if an equal or near line, or a chain of near ones,
     stands in a document with a smaller id or earlier in the same document.
-    Lines under ``min_chars`` characters are never repeated.  Null and empty
-    texts have one empty line; rows that repeat id and text are merged; an
+    Lines under ``min_chars`` characters repeat only equal ones, and empty
+    lines, which part paragraphs, none.  Null and empty texts have one empty line; rows that repeat id and text are merged; an
     empty table gives no rows.
     """
     every = docs.select(F.col(id_col).alias("_id"), F.posexplode(F.split(whole_text(text_col), "\n", -1)).alias("_at", "line"))
     long_ = every.where(F.length("line") >= min_chars)
     lines = long_.select(F.xxhash64("line").alias("id"), "line")
     groups = components(near_lines(lines, edits))
-    placed = (every.select("_id", "_at", F.when(F.length("line") >= min_chars, F.xxhash64("line")).alias("_line"))
+    placed = (every.select("_id", "_at", F.when(F.col("line") != "", F.xxhash64("line")).alias("_line"))
               .join(groups, F.col("_line") == F.col("node"), "left")
               .select("_id", "_at", F.coalesce("component", "_line").alias("_group")))
     placed = materialize(placed.distinct())

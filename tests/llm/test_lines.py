@@ -40,7 +40,13 @@ def test_first_occurrence_stays(spark):
     rows = [(3, f"{a}\nshort\n{b}", 0), (5, f"short\n{a}!\n{a}", 0), (9, b, 0), (9, b, 0), (1, None, 0), (2, "", 0), (12, f"x\n{b}\n", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, line int")
     got = repeated_lines(docs)
-    assert sorted(map(tuple, got.collect())) == [(1, 1, []), (2, 1, []), (3, 3, []), (5, 3, [1, 2]), (9, 1, [0]), (12, 3, [1])]
+    assert sorted(map(tuple, got.collect())) == [(1, 1, []), (2, 1, []), (3, 3, []), (5, 3, [0, 1, 2]), (9, 1, [0]), (12, 3, [1])]
     text = docs.where("doc_id = 12").join(got, "doc_id").select(without_repeated_lines(F.col("text"), F.col("repeated")))
     assert text.first()[0] == "x\n"
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_repeat_equal_ones(spark):
+    rows = [(1, "Home\n\nRead more\nHome"), (2, "Read more\n\nRead mode\nHome"), (3, "Dome\nRead mode")]
+    got = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, got.collect())) == [(1, 4, [3]), (2, 4, [0, 3]), (3, 2, [1])]
