@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.llm import (chat, decontamination, exact_dedup, licenses, lines, mixing, passages, sharding, simhash,
-                           toxicity)
+from alphaloom.llm import (chat, decontamination, exact_dedup, licenses, lines, mixing, passages, prefix_trie,
+                           sharding, simhash, toxicity)
 from alphaloom.sources.tables import load_table
 
 
@@ -96,3 +96,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of every document that repeat an equal or near line of an earlier one."""
     return lines.repeated_lines(load_table(spark, data_dir, "documents"))
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' prefix trie, each with a digest of the conversations that end there."""
+    prefixes = prefix_trie.named_prefixes(turns, conversations)
+    ends = prefix_trie.ends_digests(prefixes).withColumnRenamed("node", "_end")
+    return prefix_trie.trie_nodes(prefixes).join(ends, F.col("node") == F.col("_end"), "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        "saved_tokens", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
