@@ -7,11 +7,13 @@ operator's result for the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alphaloom.llm import (chat, decontamination, exact_dedup, licenses, lines, mixing, passages, prefix_trie,
-                           sharding, simhash, toxicity)
+from alphaloom.llm import (byte_bpe, chat, decontamination, exact_dedup, licenses, lines, mixing, passages,
+                           prefix_trie, sharding, simhash, toxicity)
 from alphaloom.sources.tables import load_table
 
 
@@ -105,3 +107,18 @@ def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     return prefix_trie.trie_nodes(prefixes).join(ends, F.col("node") == F.col("_end"), "left").select(
         "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
         "saved_tokens", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def token_ids(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to.
+
+    The vocabulary is the multilingual one in the folder that the environment
+    variable ``TOKENIZER_DIR`` names, unless a path is given.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary = byte_bpe.ByteVocabulary.read(path)
+    encoded = byte_bpe.encode_documents(load_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    ids = F.col("ids")
+    return encoded.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
+                          F.sha2(vocabulary.packed(ids), 256).alias("ids_sha256"),
+                          F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"))
