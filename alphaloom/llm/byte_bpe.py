@@ -3,23 +3,22 @@
 A vocabulary ranks byte strings; a word starts as single bytes, and the two
 neighbours whose joint string has the lowest rank are joined until no joint
 string is ranked.  That is a fold over the word's bytes, with all ranks in one
-literal.  Texts repeat their words, so the most frequent ones are folded once
-and join the plan as a second literal; the others are folded where they stand.
+constant.  Texts repeat their words, so the most frequent ones are folded once
+and join the plan as a second constant; the others are folded where they stand.
 
 Bytes are handled as Latin-1 text, in which every character is one byte.
-Literals are arrays of small maps, picked by a checksum of the key, because a
-map of Spark is searched from start to end.
+The constants are arrays of small maps, picked by a checksum of the key, because
+a map of Spark is searched from start to end.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import zlib
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom.llm.text import whole_text
@@ -34,6 +33,7 @@ WORDS = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{
 BREAK = f"(?= [^{SPACE}])"
 #: Most stretches between breaks that are encoded ahead, and the length of the longest of them.
 FREQUENT, FREQUENT_CHARS = 1 << 18, 32
+RANK_MAPS, FREQUENT_MAPS = 1 << 15, 1 << 17
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,16 +45,36 @@ def _latin(data: bytes) -> str:
     return data.decode("latin-1")
 
 
-def _table(entries: Iterable[tuple[str, object]], size: int, value_type: str) -> tuple[Column, int]:
-    """A literal that :func:`_look_up` searches, and its number of maps."""
-    maps: list[dict] = [{} for _ in range(1 << max(0, size.bit_length() - 1))]
-    for key, value in entries:
-        maps[zlib.crc32(key.encode()) % len(maps)][key] = value
-    return F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{value_type}>>"), len(maps)
+def _bucket(key: Column, size: int) -> Column:
+    return (F.crc32(key.cast("binary")) % size).cast("int")
 
 
-def _look_up(table: Column, maps: int, key: Column) -> Column:
-    return F.element_at(F.get(table, (F.crc32(key.cast("binary")) % maps).cast("int")), key)
+def _table(entries: DataFrame, size: int) -> Column:
+    """All rows (key, value) as one constant for :func:`_look_up`, about two of them to each of its ``size`` maps.
+
+    It is a scalar subquery: Spark computes it once and hands it to every task.
+    """
+    held = entries.groupBy(_bucket(F.col("key"), size).alias("bucket")).agg(
+        F.collect_list(F.struct("key", "value")).alias("entries"))
+    every = entries.sparkSession.range(size).select(F.col("id").cast("int").alias("bucket")).join(held, "bucket", "left")
+    listed = F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("entries", F.array()).alias("entries"))))
+    return every.agg(F.transform(listed, lambda b: F.map_from_entries(b["entries"]))).scalar()
+
+
+def _with(rows: DataFrame, tables: dict[str, Column], name: str, body: Callable[[Column], Column]) -> DataFrame:
+    """Add the column ``name``: ``body`` of a struct of constant ``tables``.
+
+    Functions over arrays take no subqueries, only columns.  Each column is
+    used once, so that Spark puts the subquery back in place and never writes
+    a table to a row.
+    """
+    held = rows.withColumns({f"_{t}": table for t, table in tables.items()})
+    return held.withColumn(name, _let(F.struct(*[F.col(f"_{t}").alias(t) for t in tables]), body)).drop(
+        *[f"_{t}" for t in tables])
+
+
+def _look_up(table: Column, size: int, key: Column) -> Column:
+    return F.element_at(F.get(table, _bucket(key, size)), key)
 
 
 @dataclass(frozen=True)
@@ -69,13 +89,19 @@ class ByteVocabulary:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
-    def encode_text(self, text: Column) -> Column:
-        """The token ids of a text (array of int), each word folded where it stands."""
-        table, maps = _table(((_latin(t), r) for t, r in self.ranks.items()), len(self.ranks), "int")
+    def encode(self, rows: DataFrame, stretches: Column, ids_col: str, ahead: DataFrame | None = None) -> DataFrame:
+        """Add the token ids (array of int) of an array of texts, one after another.
+
+        ``ahead`` may hold the ids (``value``) of some texts (``key``); the
+        words of the others are folded.
+        """
+        ranks = [(_latin(token), rank) for token, rank in self.ranks.items()]
+        ranked = _table(rows.sparkSession.createDataFrame(ranks, "key string, value int"), RANK_MAPS)
+        known = _table(ahead, FREQUENT_MAPS) if ahead is not None else F.lit(None)
 
-        def encoded(table: Column) -> Column:
+        def encoded(tables: Column) -> Column:
             def rank(piece: Column) -> Column:
-                return _look_up(table, maps, piece)
+                return _look_up(tables["ranks"], RANK_MAPS, piece)
 
             def joined(pieces: Column, _: Column) -> Column:
                 pairs = F.transform(pieces, lambda p, i: F.shiftleft(
@@ -94,16 +120,21 @@ class ByteVocabulary:
                 fold = F.aggregate(steps, F.split(word, ""), joined, lambda pieces: F.transform(pieces, rank))
                 return _let(rank(word), lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(fold))
 
-            words = F.regexp_extract_all(text, F.lit(WORDS), F.lit(0))
-            return F.flatten(F.transform(words, lambda w: folded(F.decode(F.encode(w, "UTF-8"), "ISO-8859-1"))))
+            def of(stretch: Column) -> Column:
+                words = F.regexp_extract_all(stretch, F.lit(WORDS), F.lit(0))
+                ids = F.flatten(F.transform(words, lambda w: folded(F.decode(F.encode(w, "UTF-8"), "ISO-8859-1"))))
+                return ids if ahead is None else F.coalesce(_look_up(tables["known"], FREQUENT_MAPS, stretch), ids)
 
-        return _let(table, encoded)
+            return F.flatten(F.transform("_stretches", of))
+
+        return _with(rows.withColumn("_stretches", stretches), {"ranks": ranked, "known": known}, ids_col,
+                     encoded).drop("_stretches")
 
     def _by_id(self, ids: Column, values: dict[int, bytes]) -> Column:
         """The ids' byte strings, one after another, as binary."""
         listed = [_latin(values[i]) if i in values else None for i in range(max(values, default=-1) + 1)]
         table = F.from_json(F.lit(json.dumps(listed)), "array<string>")
-        return F.encode(F.array_join(_let(table, lambda t: F.transform(ids, lambda i: F.get(t, i))), ""), "ISO-8859-1")
+        return F.encode(F.array_join(F.transform(ids, lambda i: F.get(table, i)), ""), "ISO-8859-1")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for; ids outside the vocabulary stand for none."""
@@ -139,10 +170,5 @@ def encode_documents(docs: DataFrame, vocabulary: ByteVocabulary, *, text_col: s
     """
     stretches = F.split(whole_text(text_col), BREAK)
     common = _frequent(docs.select(F.explode(stretches).alias("stretch")), frequent)
-    ahead = common.repartition(F.xxhash64("stretch")).select("stretch", vocabulary.encode_text(F.col("stretch"))).collect()
-    table, maps = _table(map(tuple, ahead), len(ahead), "array<int>")
-
-    def of(stretch: Column, table: Column) -> Column:
-        return F.coalesce(_look_up(table, maps, stretch), vocabulary.encode_text(stretch))
-
-    return docs.withColumn(ids_col, _let(table, lambda t: F.flatten(F.transform(stretches, lambda s: of(s, t)))))
+    ahead = vocabulary.encode(common.repartition(F.xxhash64("stretch")), F.array("stretch"), "value")
+    return vocabulary.encode(docs, stretches, ids_col, materialize(ahead.withColumnRenamed("stretch", "key")))
