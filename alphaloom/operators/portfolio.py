@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.operators.factors import simple_return
@@ -184,12 +184,14 @@ def inverse_vol_weights(holdings: DataFrame, bars: DataFrame, lookback: int = 20
     return staged.select("trade_date", "symbol", "vol", weight.alias("weight"))
 
 
-def stop_loss_flags(holdings: DataFrame, bars: DataFrame, stop: float = -0.10) -> DataFrame:
-    """Holding spells whose loss from entry reaches ``stop``, with the first date it does.
+def holding_spells(holdings: DataFrame, bars: DataFrame, stop: float = -0.10) -> DataFrame:
+    """Every holding with its spell's ``entry_date``, the return since then and whether a stop was reached.
 
     A spell is a maximal run of consecutive rebalance dates on which a
     symbol is held (gaps and islands over the rebalance-date number).  The
-    entry close is the close on the spell's first date.
+    entry close is the close on the spell's first date.  ``stopped`` holds
+    from the first date on which ``run_ret`` is ``stop`` or less (to 9
+    decimals, so that a loss of exactly the stop counts) to the spell's end.
     """
     dates = holdings.select("trade_date").distinct()
     numbered = dates.select("trade_date", F.row_number().over(Window.orderBy("trade_date")).alias("k"))
@@ -199,11 +201,47 @@ def stop_loss_flags(holdings: DataFrame, bars: DataFrame, stop: float = -0.10) -
     spells = h.withColumn("_island", F.col("k") - F.row_number().over(ws))
     wi = Window.partitionBy("symbol", "_island").orderBy("k")
     staged = spells.select(
-        "symbol", "trade_date", "_island",
+        "symbol", "trade_date", "k", "_island",
         F.first("trade_date").over(wi).alias("entry_date"),
         (F.col("close") / F.first("close").over(wi) - F.lit(1.0)).alias("run_ret"))
-    hit = staged.where(F.col("run_ret") <= F.lit(stop))
+    reached = F.coalesce(F.round("run_ret", 9) <= F.lit(stop), F.lit(False))
+    return staged.select("symbol", "trade_date", "entry_date", "run_ret", F.max(reached).over(wi).alias("stopped"))
+
+
+def stop_loss_flags(holdings: DataFrame, bars: DataFrame, stop: float = -0.10) -> DataFrame:
+    """Holding spells whose loss from entry reaches ``stop``, with the first date it does."""
+    hit = holding_spells(holdings, bars, stop).where("stopped")
     first_hit = hit.groupBy("symbol", "entry_date").agg(
         F.min_by(F.struct("trade_date", "run_ret"), "trade_date").alias("_h"))
     return first_hit.select("symbol", "entry_date", F.col("_h.trade_date").alias("stop_date"),
                             F.col("_h.run_ret").alias("stop_ret"))
+
+
+def backtest_weighted(holdings: DataFrame, bars: DataFrame, **results: Column) -> DataFrame:
+    """Next-day backtest of holdings with sizes of their own: ``trade_date`` and ``results`` per calendar date.
+
+    ``results`` are aggregates over the previous date's holdings, with their
+    columns and ``earned``, each one's return.  The first holding date and
+    dates after one without holdings have nulls.
+    """
+    carried = [c for c in holdings.columns if c not in ("trade_date", "symbol")]
+    calendar = trading_calendar(bars)
+    earned = earned_next_day(holdings, symbol_returns(bars), calendar, carried)
+    per_date = earned.groupBy(F.col("earn_date").alias("trade_date")).agg(*[c.alias(n) for n, c in results.items()])
+    first = holdings.agg(F.min("trade_date").alias("_first"))
+    return dates_from(first, calendar).join(per_date, "trade_date", "left")
+
+
+def risk_managed_series(holdings: DataFrame, bars: DataFrame, stop: float = -0.10, lookback: int = 20) -> DataFrame:
+    """Daily return of holdings sized by inverse volatility and left once they reach a stop.
+
+    A stopped holding stays out until its spell ends; its weight is cash that
+    earns nothing (``cash``), and the other weights stay as they are.
+    """
+    sized = inverse_vol_weights(holdings, bars, lookback).select("trade_date", "symbol", "weight")
+    spells = holding_spells(holdings, bars, stop).select("trade_date", "symbol", "stopped")
+    weight = F.col("weight")
+    return backtest_weighted(
+        sized.join(spells, ["trade_date", "symbol"]), bars,
+        port_ret=F.sum(F.when(F.col("stopped"), 0.0).otherwise(weight * F.coalesce("earned", F.lit(0.0)))),
+        cash=F.least(F.sum(F.when(F.col("stopped"), weight).otherwise(0.0)), F.lit(1.0)))

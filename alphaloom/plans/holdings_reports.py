@@ -205,4 +205,4 @@ s AS (
   FROM h
 )
 SELECT symbol, entry_date, min(trade_date) AS stop_date, arg_min(run_ret, trade_date) AS stop_ret
-FROM s WHERE run_ret <= -0.10 GROUP BY symbol, entry_date"""
+FROM s WHERE round(run_ret, 9) <= -0.10 GROUP BY symbol, entry_date"""
