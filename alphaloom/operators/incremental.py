@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alphaloom.operators.clean import forward_fill, parse_raw_bars, version_order, with_sequence
-from alphaloom.operators.factors import compute_factors
-from alphaloom.schemas import CLEAN_BAR_COLUMNS, CLEAN_BARS
+from alphaloom.schemas import CLEAN_BAR_COLUMNS, CLEAN_BARS, FACTOR_NAMES
 
 VERSION_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "vol", "amount",
                    "open_text", "high_text", "low_text", "close_text", "vol_text", "amount_text",
@@ -55,27 +54,26 @@ def merge_versions(stored: DataFrame, new_raw: DataFrame) -> DataFrame:
     return best_versions(stored.select(*VERSION_COLUMNS).unionByName(incoming))
 
 
-def extend_factors(stored_clean: DataFrame, new_raw: DataFrame, after, history: int = 60,
-                   rsi_no_loss: float | None = 100.0) -> DataFrame:
-    """Factor rows for dates after ``after`` only, using a bounded tail of stored history.
+def factor_changes(stored: DataFrame, fresh: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """What turns ``stored`` factor rows into ``fresh`` ones: symbol, trade_date, change and the new factors.
 
-    The stored clean bars supply each symbol's last ``history`` rows on or
-    before ``after`` (their closes are already filled, so the last one also
-    carries any forward fill into the new dates).  New raw rows are cleaned
-    on top of that tail; factors are computed over tail + new rows and only
-    the new dates are returned, equal to a full recomputation because no
-    factor looks back more than ``history`` rows.
+    ``change`` is ``added``, ``removed`` (the factors are null) or
+    ``changed``: a factor differs by more than ``tolerance`` or is null on one
+    side only.  Equal rows aren't listed.
     """
-    cutoff = F.lit(after).cast("date")
-    old = stored_clean.where(F.col("trade_date") <= cutoff)
-    last_rows = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
-    tail = (old.withColumn("_back", F.row_number().over(last_rows)).where(F.col("_back") <= history)
-            .select("symbol", "trade_date", "close", F.lit(0).alias("_new")))
-    fresh = kept_versions(new_raw).where(F.col("trade_date") > cutoff).select(
-        "symbol", "trade_date", "close", F.lit(1).alias("_new"))
-    series = forward_fill(tail.unionByName(fresh)).where(F.col("close").isNotNull())
-    factors = compute_factors(series.select("symbol", "trade_date", "close", "_new"), rsi_no_loss=rsi_no_loss)
-    return factors.where(F.col("trade_date") > cutoff)
+    def sides(rows: DataFrame, prefix: str) -> DataFrame:
+        return rows.select("symbol", "trade_date", F.lit(True).alias(f"{prefix}is"),
+                           *[F.col(c).alias(f"{prefix}{c}") for c in FACTOR_NAMES])
+
+    differs = F.lit(False)
+    for c in FACTOR_NAMES:
+        old, new = F.col(f"_old_{c}"), F.col(f"_new_{c}")
+        differs = differs | (old.isNull() != new.isNull()) | F.coalesce(F.abs(old - new) > tolerance, F.lit(False))
+    change = (F.when(F.col("_old_is").isNull(), "added").when(F.col("_new_is").isNull(), "removed")
+              .when(differs, "changed"))
+    return (sides(stored, "_old_").join(sides(fresh, "_new_"), ["symbol", "trade_date"], "full")
+            .select("symbol", "trade_date", change.alias("change"), *[F.col(f"_new_{c}").alias(c) for c in FACTOR_NAMES])
+            .where("change IS NOT NULL"))
 
 
 def refresh_from(versions_since: DataFrame, clean_before: DataFrame) -> DataFrame:
