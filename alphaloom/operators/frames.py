@@ -19,11 +19,6 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def replace_column(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Replace column ``name`` with ``expr`` in place, keeping the column order."""
-    return df.select(*[expr.alias(name) if c == name else F.col(c) for c in df.columns])
-
-
 def between_dates(df: DataFrame, start: dt.date | None, end: dt.date | None, col: str = "trade_date") -> DataFrame:
     """Rows dated from ``start`` to ``end``, both included; a missing bound is open."""
     cond = F.lit(True)

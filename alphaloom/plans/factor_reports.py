@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alphaloom.operators import factors as factor_ops
 from alphaloom.operators import research
+from alphaloom.operators.portfolio import trading_calendar
 from alphaloom.plans import reports
 from alphaloom.plans.research_sql import CLEAN_BARS_CTE, FACTORS_CTE, NAV_CTE
 from alphaloom.sources.tables import load_table
@@ -226,3 +227,34 @@ FROM j"""
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 5/50/95% cross-sectional quantiles of daily stock returns per date."""
     return research.approx_return_quantiles(reports._clean(spark, data_dir))
+
+
+def factor_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How little each factor's ranking changes from day to day: the steadier, the less a portfolio on it trades."""
+    bars = reports._clean_once(spark, data_dir)
+    return research.factor_turnover(reports.chain.factors_for(bars), trading_calendar(bars))
+
+
+FACTOR_TURNOVER_SQL = "WITH " + FACTORS_CTE.lstrip() + """,
+days AS (SELECT trade_date, lag(trade_date) OVER (ORDER BY trade_date) AS before FROM (SELECT DISTINCT trade_date FROM factors)),
+long AS (UNPIVOT (SELECT symbol, trade_date, ret_1m, vol_20, ret_3m, rsi, roe_ttm, ep FROM factors)
+         ON ret_1m, vol_20, ret_3m, rsi, roe_ttm, ep INTO NAME factor VALUE x),
+pairs AS (
+  SELECT a.trade_date, a.factor, round(a.x, 9) AS x, round(b.x, 9) AS y
+  FROM long a JOIN days d USING (trade_date) JOIN long b ON b.symbol = a.symbol AND b.factor = a.factor AND b.trade_date = d.before
+),
+ranks AS (
+  SELECT trade_date, factor,
+         rank() OVER (PARTITION BY trade_date, factor ORDER BY x) + (count(*) OVER (PARTITION BY trade_date, factor, x) - 1) / 2.0 AS rx,
+         rank() OVER (PARTITION BY trade_date, factor ORDER BY y) + (count(*) OVER (PARTITION BY trade_date, factor, y) - 1) / 2.0 AS ry
+  FROM pairs
+),
+moves AS (
+  SELECT trade_date, factor, count(*) AS n,
+         CASE WHEN count(*) >= 3 AND min(rx) < max(rx) AND min(ry) < max(ry) THEN corr(rx, ry) END AS autocorr
+  FROM ranks GROUP BY 1, 2
+)
+SELECT d.trade_date, f.factor, coalesce(m.n, 0) AS n, m.autocorr
+FROM days d CROSS JOIN (SELECT unnest(['ret_1m', 'vol_20', 'ret_3m', 'rsi', 'roe_ttm', 'ep']) AS factor) f
+LEFT JOIN moves m ON m.trade_date = d.trade_date AND m.factor = f.factor
+WHERE d.before IS NOT NULL"""

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from alphaloom.operators import incremental
 from alphaloom.operators.clean import parse_raw_bars
 from alphaloom.operators.factors import compute_factors
+from alphaloom.operators.frames import conform, union_bars
 from alphaloom.plans.research_sql import FACTORS_CTE
 from alphaloom.plans.stores import build_bar_store, read_store, upsert_job
 from alphaloom.schemas import FACTOR_NAMES
@@ -67,7 +68,7 @@ def _with_history(bars: DataFrame, since: DataFrame, first: dt.date) -> DataFram
                         .where(F.col("_low") > F.greatest(F.col("_from") - HISTORY, F.lit(1))).select("symbol"))
     if short.isEmpty():
         return recent
-    return recent.unionByName(touched.where(F.col("year") < first.year - 1).join(short, "symbol", "left_semi"))
+    return union_bars(recent, touched.where(F.col("year") < first.year - 1).join(short, "symbol", "left_semi"))
 
 
 def update_factors(spark: SparkSession, store_dir: str, new_raw: DataFrame) -> DataFrame:
@@ -94,8 +95,7 @@ def update_factors(spark: SparkSession, store_dir: str, new_raw: DataFrame) -> D
     changed = read_stage(spark, changes).withColumn("month", _month())
     months = changed.select("month").distinct()  # one row per month
     kept = stored.join(F.broadcast(months), "month", "left_semi").join(changed, ["symbol", "trade_date"], "left_anti")
-    rows = (kept.unionByName(changed.where("change != 'removed'").drop("change"))
-            .unionByName(months, allowMissingColumns=True).select(*_SCHEMA.names))
+    rows = conform(union_bars(kept, changed.where("change != 'removed'").drop("change"), months), _SCHEMA)
     staging = scratch_dir(spark, "factor-staging")  # computed from the months that are replaced next
     write_stage(rows, staging)
     (read_stage(spark, staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

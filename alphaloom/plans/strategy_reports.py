@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from alphaloom.operators import metrics as metric_ops
 from alphaloom.operators import strategies as strat_ops
+from alphaloom.operators.ticks import clean_ticks, daily_bars
 from alphaloom.plans import reports
 from alphaloom.plans.research_sql import FACTORS_CTE, RETURNS_CTE
+from alphaloom.plans.tick_reports import TICK_DAILY_BARS_CTE
+from alphaloom.sources.sql import query
 from alphaloom.sources.stages import materialize, read_stage, write_stage
 from alphaloom.sources.tables import load_table
 
@@ -167,3 +170,27 @@ s AS (
 SELECT s.strategy_id, sp.name, total_ret, ann_ret, ann_vol, sharpe, mdd, CAST(n AS BIGINT) AS n_points,
        CAST(row_number() OVER (ORDER BY round(sharpe, 9) DESC, s.strategy_id) AS INTEGER) AS rank
 FROM s JOIN strategy_specs sp USING (strategy_id)"""
+
+
+PORTFOLIO_SIZE = 10_000_000
+
+# The same statement runs over the stages in Spark and over the input tables in the check below.
+_CAPACITY_SELECT = f"""
+SELECT h.strategy_id, h.trade_date, h.symbol, 1.0D / h.held AS weight, b.amount * 1000 AS traded_value,
+       CASE WHEN b.amount > 0 THEN {PORTFOLIO_SIZE} / (h.held * b.amount * 1000) END AS share
+FROM (SELECT *, count(*) OVER (PARTITION BY strategy_id, trade_date) AS held FROM strategy_holdings) h
+LEFT SEMI JOIN tick_bars d ON d.trade_date = h.trade_date
+LEFT JOIN tick_bars b ON b.symbol = h.symbol AND b.trade_date = h.trade_date"""
+
+
+def strategy_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a day's trading in each holding every strategy would need at a portfolio of 10 million."""
+    holdings = strat_ops.strategy_holdings(reports._factors(spark, data_dir), load_table(spark, data_dir, "universe_members"),
+                                           load_table(spark, data_dir, "strategy_specs"))
+    trades = clean_ticks(load_table(spark, data_dir, "ticks"), ("trade_ts", "price", "size"))
+    return query(spark, _CAPACITY_SELECT, strategy_holdings=holdings, tick_bars=materialize(daily_bars(trades)))
+
+
+STRATEGY_CAPACITY_SQL = ("WITH " + _SWEEP_CTE.lstrip() + "," + TICK_DAILY_BARS_CTE.lstrip() + """,
+strategy_holdings AS (SELECT strategy_id, trade_date, symbol FROM held)"""
+                         + _CAPACITY_SELECT.replace("1.0D", "1.0::DOUBLE").replace("LEFT SEMI JOIN", "SEMI JOIN"))

@@ -23,8 +23,6 @@ def test_projection_and_filters(spark):
     bars = _bars(spark)
     schema = T.StructType([T.StructField("close", T.StringType()), T.StructField("symbol", T.StringType())])
     assert frames.conform(bars, schema).columns == ["close", "symbol"]
-    replaced = frames.replace_column(bars, "close", F.col("close") * 2)
-    assert replaced.columns == bars.columns and replaced.agg(F.max("close")).first()[0] == 40.0
     assert frames.between_dates(bars, D0 + dt.timedelta(1), None).count() == 3
     assert frames.drop_missing(bars).count() == 5
     universe = spark.createDataFrame([("A",), ("A",), ("Z",)], "ts_code string")  # repeated code on purpose
