@@ -83,19 +83,19 @@ def eligible_rows(factors: DataFrame, members: DataFrame, specs: DataFrame) -> D
     Every factor row is tagged with the universes it belongs to on its date
     plus a NULL tag meaning "any"; a null-safe equi-join on that tag
     attaches the strategies (broadcast configuration).  Rows outside a
-    strategy's date range are dropped before scoring.
+    strategy's date range are dropped before scoring.  The factors travel
+    along with the tags, so the panel is not joined with itself.
     """
     spells = members.select("universe", F.col("ts_code").alias("_code"), "in_date", "out_date")
-    keys = factors.select("symbol", "trade_date")
     cond = ((F.col("symbol") == F.col("_code")) & (F.col("in_date") <= F.col("trade_date"))
             & (F.col("out_date").isNull() | (F.col("trade_date") < F.col("out_date"))))
-    member_of = keys.join(spells, cond).select("symbol", "trade_date", "universe").distinct()
-    tags = keys.withColumn("universe", F.lit(None).cast("string")).unionByName(member_of)
+    member_of = factors.join(spells, cond).select(*factors.columns, "universe").distinct()
+    tags = factors.withColumn("universe", F.lit(None).cast("string")).unionByName(member_of)
     strat = specs.select("strategy_id", F.col("universe").alias("_u"), "top_n", "start_date", "end_date")
     strat = strat.join(strategy_weights(specs), "strategy_id")
     tagged = tags.join(F.broadcast(strat), tags["universe"].eqNullSafe(strat["_u"]))
     tagged = tagged.where(F.col("trade_date").between(F.col("start_date"), F.col("end_date")))
-    return tagged.join(factors, ["symbol", "trade_date"]).drop("universe", "_u", "start_date", "end_date")
+    return tagged.drop("universe", "_u", "start_date", "end_date")
 
 
 def strategy_holdings(factors: DataFrame, members: DataFrame, specs: DataFrame) -> DataFrame:

@@ -49,10 +49,10 @@ def clean_ticks(ticks: DataFrame, fields=ALL_FIELDS) -> DataFrame:
     return out.select(*[c for c in TICK_COLUMNS if c in out.columns])
 
 
-def tick_quarantine(ticks: DataFrame) -> DataFrame:
-    """Trades set aside by :func:`clean_ticks`, with reason ``bad_price`` or ``bad_size``."""
-    flagged = first_deliveries(ticks).withColumn("reason", _invalid_reason())
-    return flagged.where(F.col("reason").isNotNull()).select(*TICK_COLUMNS, "reason")
+def judged_trades(ticks: DataFrame) -> DataFrame:
+    """Every trade by its first delivery, with ``valid`` and, if not, the ``reason``: ``bad_price`` or ``bad_size``."""
+    judged = first_deliveries(ticks).withColumn("reason", _invalid_reason())
+    return judged.select(*TICK_COLUMNS, "reason", F.col("reason").isNull().alias("valid"))
 
 
 def _ohlc_aggs(price: str = "price", size: str = "size"):

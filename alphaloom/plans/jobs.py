@@ -78,11 +78,11 @@ def latest_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid trades, each by its first delivery; invalid prints are set aside in a second table."""
-    folder = scratch_dir(spark, "ticks")
-    ticks = load_table(spark, data_dir, "ticks")
-    stored(tick_ops.tick_quarantine(ticks), folder, "invalid_prints")
-    return stored(tick_ops.clean_ticks(ticks), folder, "clean_ticks")
+    """Valid trades, each by its first delivery; invalid prints are set aside in a folder of their own."""
+    path = f"{scratch_dir(spark, 'ticks')}/trades"
+    judged = tick_ops.judged_trades(load_table(spark, data_dir, "ticks"))
+    log.info("trades: %d rows", write_counted(judged, path, ["valid"]))
+    return spark.read.schema(judged.schema).parquet(path).where("valid").select(*tick_ops.TICK_COLUMNS)
 
 
 def quarantine_bad_bars(spark: SparkSession, data_dir: str) -> DataFrame:
