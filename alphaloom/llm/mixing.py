@@ -13,11 +13,11 @@ from __future__ import annotations
 import heapq
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alphaloom.llm.offsets import running_total
-from alphaloom.llm.text import WORD, whole_text, word_count
+from alphaloom.llm.text import whole_text, word_count
 from alphaloom.sources.stages import materialize
 
 BLOCK_WORDS = 64
@@ -105,19 +105,19 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), *, id_col: str
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The mix as documents: a row per copy, the last copy cut to the words taken; columns unchanged.
+    """The mix as whole documents: a row per copy, columns unchanged.
 
-    Documents without words take no part in a mix and are left out.
+    Where a source's share ends inside a document, that copy is taken if at
+    least half of it belongs to the share, so each source comes within half a
+    document of its words in the mix.  Documents without words take no part
+    and are left out; repeated rows each have their own share.
     """
-    takes = (mix(docs, id_col=id_col, text_col=text_col, **options).where("taken > 0")
-             .groupBy(F.col(id_col).alias("_id"), F.col("size").alias("_size"))
-             .agg(F.max("taken").alias("_taken")))
-    words = word_count(whole_text(text_col))
-    joined = (docs.withColumn("_words", words)
-              .join(takes, (F.col(id_col) == F.col("_id")) & (F.col("_words") == F.col("_size"))))
-    copies = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")))))
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    first_words = F.array_join(F.slice(F.regexp_extract_all(
-        F.col(text_col), F.lit(rf"([\x20\x09-\x0D]*{WORD})"), F.lit(1)), 1, left.cast("int")), "")
-    cut = F.when(left < F.col("_size"), first_words).otherwise(F.col(text_col))
-    return copies.withColumn(text_col, cut).select(*docs.columns)
+    same = Window.partitionBy("_id", "_size")
+    takes = (mix(docs, id_col=id_col, text_col=text_col, **options)
+             .select(F.col(id_col).alias("_id"), F.col("size").alias("_size"),
+                     F.round(F.col("taken") / F.greatest("size", F.lit(1))).alias("_copies"))
+             .withColumn("_nth", F.row_number().over(same.orderBy("_copies"))).where("_copies > 0"))
+    rows = docs.select("*", F.col(id_col).alias("_id"), word_count(whole_text(text_col)).alias("_size"))
+    numbered = rows.withColumn("_nth", F.row_number().over(same.orderBy(F.lit(1))))
+    return (numbered.join(takes, ["_id", "_size", "_nth"])
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns))

@@ -49,16 +49,21 @@ def test_sources_come_near_their_targets(corpus):
     assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mix(corpus, block_words=16).collect()), key=str)
 
 
-def test_mixed_documents_hold_the_words_taken(corpus):
-    unique = corpus.where("doc_id != 5")
-    taken = {r["doc_id"]: r["taken"] for r in mix(unique).collect()}
-    got = defaultdict(int)
-    out = mixed_documents(unique)
+def test_mixed_documents_are_whole_and_near_the_words_taken(corpus):
+    repeated = corpus.unionByName(corpus.where("doc_id = 89").crossJoin(corpus.sparkSession.range(50)).drop("id"))
+    out = mixed_documents(repeated)
     assert out.columns == corpus.columns
+    whole = {(r["doc_id"], r["text"]) for r in corpus.collect()}
+    want, got = defaultdict(int), defaultdict(int)
+    for r in mix(repeated).collect():
+        want[r["source"]] += r["taken"]
     for r in out.collect():
-        got[r["doc_id"]] += len(re.findall(r"[^\x20\x09-\x0D]+", r["text"]))
-    assert got == {k: v for k, v in taken.items() if v}
+        assert (r["doc_id"], r["text"]) in whole
+        got[r["source"]] += len(re.findall(r"[^\x20\x09-\x0D]+", r["text"]))
+    longest = 3 * 90
+    assert all(abs(got[s] - w) <= longest / 2 for s, w in want.items()) and set(got) == {s for s, w in want.items() if w}
 
 
 def test_empty_table(corpus):
     assert mix(corpus.limit(0)).count() == 0
+    assert mixed_documents(corpus.limit(0)).count() == 0
