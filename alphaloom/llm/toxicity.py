@@ -1,15 +1,18 @@
-"""Toxicity from two class-conditional language models with shared backoff.
-
-Words are predicted letter by letter from the letters before them: the first
-ones from the whole beginning of the word, all later ones, in compounds and in
-scripts without spaces, from the longest run of letters right before them that
-tells the classes apart.  Each
-class (toxic, ordinary) has a Kneser-Ney model of its labelled documents:
-counts are discounted, and the discounted mass goes to the distribution that
-both classes share, counted over the whole corpus.  Continuations whose rates
-don't differ significantly between the classes use the shared distribution in
-both models and so cancel.  A document's score is the length-normalised
-difference of its two log-likelihoods, mapped to a probability.
+"""Toxicity from two class-conditional Kneser-Ney models with a shared backoff.
+
+Words are predicted letter by letter: the first ones from the whole beginning
+of the word, later ones, in compounds and in scripts without spaces, from the
+letters right before them.  Each
+class (toxic, ordinary) has a model of its labelled documents: every count is
+discounted, and what the discounts free goes to a distribution that both
+classes share.  That one counts in how many distinct words of the whole corpus
+a letter follows a history, not how often, so one frequent word doesn't decide
+it.  Expressions too rare to tell the classes apart thus get nearly equal
+likelihoods from both.
+
+Toxic documents are mostly ordinary text, so a word's toxic likelihood is a
+mixture of both models.  A document's score is the length-normalised difference
+of its two log-likelihoods, mapped to a probability.
 """
 
 from __future__ import annotations
@@ -17,25 +20,31 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
+from math import exp, log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.shipping import ship_by_value
+from alphaloom.sources.stages import materialize
 
 #: Labelled documents per class that the models are fitted on, at most.
 MAX_LABELLED = 20_000
-#: Letters of a history and its continuation together; a word's first letter is only read, as it mostly tells languages apart.
-LETTERS, READ_ONLY = 7, 1
-#: Marks runs of letters that can stand anywhere in a word.
-INSIDE = "-"
-DISCOUNT = 0.75
-#: Least likelihood-ratio statistic at which a continuation counts as different between the classes.
-SIGNIFICANCE = 20.0
+#: Letters of a history and its continuation together, from the beginning of a word.
+LETTERS = 8
+#: The same for letters deeper inside a word, the longest first.
+INSIDE = (5, 3, 1)
+#: Documents by which each class's count of a continuation is discounted.
+DISCOUNT = 2.0
+#: Share of the words of a toxic document that are taken to come from the toxic model.
+TOXIC_SHARE = 0.001
 #: Words without evidence that every document is credited with, so that very short ones don't get extreme scores.
 PRIOR_WORDS = 10
+#: Letters and words that a task gathers before it hands them on.
+MAX_GATHERED = 1_000_000
 
 #: White space for every ASCII byte that is no letter.
 _LETTER_BYTES = bytes(b if b > 127 or 97 <= b <= 122 else 32 for b in range(256))
@@ -49,38 +58,36 @@ def words(text: str | None) -> list[str]:
     return letters.decode("utf-8", "surrogatepass").split()
 
 
-def prefixes(word: str) -> list[str]:
-    """The histories and continuations that a word's first letters go through, its end included."""
-    stem = (word + "$")[:LETTERS]
-    return [stem[:k] for k in range(READ_ONLY, len(stem) + 1)]
+def expressions(word: str) -> list[list[str]]:
+    """For every letter of a word, its end included, the letter behind its histories, the longest first.
 
-
-def expressions(word: str) -> list[str]:
-    """All histories and continuations of a word: its prefixes and, if it goes on after them, every run of up to LETTERS letters."""
-    found = prefixes(word)
-    if len(word) >= LETTERS:
-        whole = word + "$"
-        found += [INSIDE + whole[max(0, end - n):end] for end in range(1, len(whole) + 1) for n in range(1, min(LETTERS, end) + 1)]
-    return found
+    The first letter is only read, as it mostly tells languages apart.
+    """
+    whole = f"^{word}$"
+    first = [[whole[:end]] for end in range(3, min(LETTERS, len(whole)) + 1)]
+    return first + [[whole[end - n:end] for n in INSIDE] for end in range(LETTERS + 1, len(whole) + 1)]
 
 
 class _Evidence(dict):
     """Log-likelihood difference of every word met so far."""
 
-    def __init__(self, differences: dict[str, float]):
-        self.differences = differences
-        self.starts = {p[:READ_ONLY + 1] for p in differences}
+    def __init__(self, differences: dict[str, float], backoffs: dict[str, float]):
+        self.differences, self.backoffs = differences, backoffs
+
+    def difference(self, letter: list[str]) -> float:
+        """By the longest history after which a class has counts of its own."""
+        for expression in letter:
+            backoff = self.backoffs.get(expression[:-1])
+            if backoff is not None:
+                return self.differences.get(expression, backoff)
+        return 0.0
 
     def __missing__(self, word: str) -> float:
-        known = (word + "$")[:READ_ONLY + 1] in self.starts
-        value = sum(self.differences.get(p, 0.0) for p in prefixes(word)) if known else 0.0
-        whole = word + "$"
-        for end in range(LETTERS + 1, len(whole) + 1):
-            for n in range(LETTERS, 1, -1):
-                found = self.differences.get(INSIDE + whole[end - n:end])
-                if found:
-                    value += found
-                    break
+        by_letter = [self.difference(e) for e in expressions(word)]
+        # Long words are judged in parts, so that text without spaces isn't one single word.
+        parts = max(1, len(by_letter) // LETTERS)
+        cuts = [len(by_letter) * i // parts for i in range(parts + 1)]
+        value = sum(log(1 - TOXIC_SHARE + TOXIC_SHARE * exp(min(sum(by_letter[a:b]), 30.0))) for a, b in zip(cuts, cuts[1:]))
         if len(self) < 1_000_000 and len(word) < 50:  # others are worked out anew each time
             self[word] = value
         return value
@@ -93,21 +100,27 @@ def _length(found: list[str]) -> float:
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood differences of letter continuations and their mapping to a probability."""
+    """Log-likelihood differences of letters after their histories, and their mapping to a probability.
+
+    ``backoffs`` holds, by history, the difference of all letters that neither
+    class has counts of its own for.
+    """
 
     differences: dict[str, float] = field(default_factory=dict)
+    backoffs: dict[str, float] = field(default_factory=dict)
     slope: float = 0.0
     intercept: float = -20.0  # without labels of both classes everything counts as ordinary
 
     def evidence(self, text: Column) -> Column:
-        """Length-normalised difference of the two log-likelihoods."""
+        """Root of the length-normalised difference of the two log-likelihoods; 0 where the ordinary one is higher."""
 
         @F.pandas_udf("double")
         def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            known = _Evidence(self.differences)
+            known = _Evidence(self.differences, self.backoffs)
             for texts in batches:
                 found = map(words, texts)
-                yield pd.Series([sum(map(known.__getitem__, w)) / (_length(w) + PRIOR_WORDS) for w in found], dtype="float64")
+                means = [sum(map(known.__getitem__, w)) / (_length(w) + PRIOR_WORDS) for w in found]
+                yield pd.Series(np.sqrt(np.maximum(means, 0.0)), dtype="float64")
 
         return of(text)
 
@@ -116,76 +129,81 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-(self.slope * self.evidence(text) + self.intercept)))
 
 
-def _class_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per part of a batch and expression: occurrences and documents of each class."""
-
-    def table() -> pd.DataFrame:
-        by_prefix = [_by_prefix(counts) for counts in occurrences]
-        keys = list(set(documents[0]) | set(documents[1]))
-        return pd.DataFrame({"prefix": keys} | {
-            f"{name}{c}": [counts[c][k] for k in keys]
-            for name, counts in (("n", by_prefix), ("d", documents)) for c in (0, 1)})
-
-    for frame in frames:
-        occurrences: tuple[Counter, Counter] = (Counter(), Counter())
-        documents: tuple[Counter, Counter] = (Counter(), Counter())
-        for text, label in zip(frame["_text"], frame["_label"]):
-            found = words(text)
-            occurrences[label].update(found)
-            documents[label].update({p for w in set(found) for p in expressions(w)})
-            # Text without spaces has few expressions in common, so memory is kept within bounds.
-            if len(documents[0]) + len(documents[1]) > 1_000_000:
-                yield table()
-                occurrences, documents = (Counter(), Counter()), (Counter(), Counter())
-        yield table()
+def _vocabulary(labelled: DataFrame) -> DataFrame:
+    """Distinct words of all documents, with the number of labelled documents of each class that hold them."""
 
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        every: set[str] = set()
+        held: tuple[Counter, Counter] = (Counter(), Counter())
+        letters = 0
 
-def _by_prefix(counts: Counter, wanted: set[str] | None = None) -> Counter:
-    found: Counter = Counter()
-    for word, n in counts.items():
-        for p in expressions(word):
-            if wanted is None or p in wanted:
-                found[p] += n
-    return found
+        def table() -> pd.DataFrame:
+            found = list(every)
+            return pd.DataFrame({"word": np.array(found, object), "d0": [held[0][w] for w in found], "d1": [held[1][w] for w in found]})
 
+        for frame in frames:
+            for text, label in zip(frame["_text"], frame["_label"]):
+                found = set(words(text))
+                every |= found
+                letters += len(text or "") if len(found) < 50 else 0  # few long words
+                if label >= 0:
+                    held[int(label)].update(found)
+                if len(every) > MAX_GATHERED or letters > 10 * MAX_GATHERED:
+                    yield table()
+                    every, held, letters = set(), (Counter(), Counter()), 0
+        yield table()
 
-def _significant(labelled: DataFrame) -> DataFrame:
-    """Continuations whose document rates differ between the classes, with the counts that smoothing needs."""
-    counts = (labelled.select("_text", "_label")
-              .mapInPandas(_class_counts, "prefix string, n0 long, n1 long, d0 long, d1 long")
-              .groupBy("prefix").agg(*[F.sum(c).alias(c) for c in ("n0", "n1", "d0", "d1")]))
-    # A history's own counts stand beside those of its continuations.
-    shortest = F.when(F.startswith("prefix", F.lit(INSIDE)), len(INSIDE) + 1).otherwise(READ_ONLY)
-    before = F.when(F.length("prefix") > shortest, F.expr("left(prefix, length(prefix) - 1)"))
-    joined = counts.withColumn("history", F.explode(F.array(before, F.col("prefix")))).where("history IS NOT NULL")
-    own, siblings = F.col("prefix") == F.col("history"), Window.partitionBy("history")
-    for c in (0, 1):
-        joined = joined.withColumns({
-            f"kinds{c}": F.count_if(~own & (F.col(f"n{c}") > 0)).over(siblings),
-            f"hn{c}": F.max(F.when(own, F.col(f"n{c}"))).over(siblings),
-            f"hd{c}": F.max(F.when(own, F.col(f"d{c}"))).over(siblings)})
-    joined = joined.where(~own)
+    return (labelled.select("_text", F.coalesce("_label", F.lit(-1)).alias("_label"))
+            .mapInPandas(count, "word string, d0 long, d1 long")
+            .groupBy("word").agg(F.sum("d0").alias("d0"), F.sum("d1").alias("d1")))
 
-    def gain(c: int) -> Column:
-        expected = (F.col("d0") + F.col("d1")) * F.col(f"hd{c}") / (F.col("hd0") + F.col("hd1"))
-        return F.when(F.col(f"d{c}") > 0, F.col(f"d{c}") * F.log(F.col(f"d{c}") / expected)).otherwise(0.0)
 
-    return joined.where((F.col("hd0") > 0) & (F.col("hd1") > 0) & (2 * (gain(0) + gain(1)) > SIGNIFICANCE))
+def _expression_counts(vocabulary: DataFrame) -> DataFrame:
+    """Per expression: distinct words that hold it, and documents of each class by these words."""
 
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kinds: Counter = Counter()
+        held: tuple[Counter, Counter] = (Counter(), Counter())
 
-def _shared_counts(docs: DataFrame, wanted: set[str]) -> dict[str, int]:
-    """Occurrences of the wanted prefixes in the whole corpus."""
+        def table() -> pd.DataFrame:
+            found = list(kinds)
+            return pd.DataFrame({"expression": np.array(found, object), "kinds": list(kinds.values()),
+                                 "n0": [held[0][e] for e in found], "n1": [held[1][e] for e in found]})
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            every: Counter = Counter()
-            for text in frame["_text"]:
-                every.update(words(text))
-            found = _by_prefix(every, wanted)
-            yield pd.DataFrame({"prefix": list(found), "n": list(found.values())})
+            for word, *documents in zip(frame["word"], frame["d0"], frame["d1"]):
+                found = list(chain.from_iterable(expressions(word)))
+                kinds.update(found)
+                for counts, n in zip(held, documents):
+                    if n:
+                        for e in found:
+                            counts[e] += n
+                if len(kinds) > MAX_GATHERED:
+                    yield table()
+                    kinds, held = Counter(), (Counter(), Counter())
+        yield table()
 
-    rows = docs.select("_text").mapInPandas(count, "prefix string, n long").groupBy("prefix").agg(F.sum("n").alias("n"))
-    return {r["prefix"]: r["n"] for r in rows.collect()}  # no more rows than wanted prefixes
+    return (vocabulary.mapInPandas(count, "expression string, kinds long, n0 long, n1 long")
+            .groupBy("expression").agg(*[F.sum(c).alias(c) for c in ("kinds", "n0", "n1")]))
+
+
+def likelihood_differences(counts: DataFrame) -> DataFrame:
+    """Expressions that a class has counts of its own for: expression, difference, history, backoff.
+
+    ``difference`` is the logarithm of toxic over ordinary likelihood,
+    ``backoff`` the same for all other letters after that history.
+    """
+    kept = [F.greatest(F.col(f"n{c}") - DISCOUNT, F.lit(0.0)) for c in (0, 1)]
+    counts = counts.withColumns({"history": F.expr("left(expression, length(expression) - 1)"), "k0": kept[0], "k1": kept[1]})
+    totals = counts.groupBy(F.col("history").alias("_history")).agg(
+        *[F.sum(c).alias(f"all_{c}") for c in ("kinds", "n0", "n1", "k0", "k1")]).where("all_k0 + all_k1 > 0")
+    own = counts.where("k0 + k1 > 0").join(totals, F.col("history") == F.col("_history"))
+    shared = F.col("kinds") / F.col("all_kinds")
+    seen = [F.greatest(F.col(f"all_n{c}"), F.lit(1)) for c in (0, 1)]  # a class without the history only backs off
+    freed = [1 - F.col(f"all_k{c}") / seen[c] for c in (0, 1)]
+    likelihood = [F.col(f"k{c}") / seen[c] + freed[c] * shared for c in (0, 1)]
+    return own.select("expression", F.log(likelihood[1] / likelihood[0]).alias("difference"),
+                      "history", F.log(freed[1] / freed[0]).alias("backoff"))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -201,7 +219,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", max_labelled: int = MAX_LABELLED) -> ToxicityModel:
-    """Fit the two models on the labelled documents and the shared counts on all documents.
+    """Fit the two models on the labelled documents and the shared backoff on the words of all documents.
 
     At most ``max_labelled`` documents per class are learned from, chosen by a
     hash of their id; null labels and labels without a document are ignored.
@@ -212,17 +230,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
     order = F.xxhash64(F.lit(11), "_labelled")
     chosen = [known.where(F.col("_label") == c).orderBy(order, "_labelled").limit(max_labelled) for c in (0, 1)]
     # At most twice max_labelled pairs of integers, so the documents' texts need no shuffle.
-    labelled = corpus.join(F.broadcast(chosen[0].union(chosen[1])), F.col("_id") == F.col("_labelled"))
-    found = _significant(labelled).collect()
-    if not found:
+    chosen = F.broadcast(materialize(chosen[0].union(chosen[1])))
+    matches = F.col("_id") == F.col("_labelled")
+    counts = _expression_counts(_vocabulary(corpus.join(chosen, matches, "left")))
+    # No more rows than expressions in max_labelled documents of each class.
+    found = likelihood_differences(counts).toArrow().to_pydict()
+    model = ToxicityModel(dict(zip(found["expression"], found["difference"])), dict(zip(found["history"], found["backoff"])))
+    points = corpus.join(chosen, matches).select(model.evidence(F.col("_text")).alias("x"), "_label").toPandas()
+    if points["_label"].nunique() < 2:
         return ToxicityModel()
-    shared = _shared_counts(corpus, {r["prefix"] for r in found} | {r["history"] for r in found})
-    model = ToxicityModel()
-    for r in found:
-        backoff = shared[r["prefix"]] / shared[r["history"]]
-        likelihood = [(max(r[f"n{c}"] - DISCOUNT, 0) + DISCOUNT * r[f"kinds{c}"] * backoff) / r[f"hn{c}"] for c in (0, 1)]
-        model.differences[r["prefix"]] = float(np.log(likelihood[1] / likelihood[0])) if min(likelihood) > 0 else 0.0
-    points = labelled.select(model.evidence(F.col("_text")).alias("x"), "_label").toPandas()
     model.slope, model.intercept = _logistic(points["x"].to_numpy(), points["_label"].to_numpy(float))
     return model
 

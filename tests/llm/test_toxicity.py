@@ -1,8 +1,11 @@
 """Toxicity models on held-out documents. Words and labels are made up for the test."""
 
+import math
 import random
 
-from alphaloom.llm.toxicity import fit_toxicity, toxicity_scores
+import pytest
+
+from alphaloom.llm.toxicity import DISCOUNT, LETTERS, TOXIC_SHARE, fit_toxicity, toxicity_scores
 
 RNG = random.Random(4)
 SYLLABLES = ["ba", "ke", "lo", "mu", "ti", "ran", "so", "pel"]
@@ -66,3 +69,42 @@ def test_late_letters_count(spark):
     for script in (0, 1):
         test = [predicted[i] == x for i, _, x in rows if i % 5 == 0 and i % 2 == script]
         assert sum(test) / len(test) > 0.95
+
+
+def test_model_matches_plain_python(spark):
+    """Likelihoods by their definition, one letter at a time."""
+    rows = _documents(60)
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, x) for i, _, x in rows if i % 4], "doc_id long, toxic int")
+    model = fit_toxicity(docs, labels)
+
+    split = {i: set(t.lower().rstrip(".").split()) for i, t, _ in rows}
+    held = [[split[i] for i, _, x in rows if i % 4 and x == c] for c in (0, 1)]
+    every = sorted(set().union(*split.values()))
+
+    def places(word, history, letter=None):
+        """Letters of a word that follow the history, or those of them that equal ``letter``."""
+        whole = "^" + word + "$"
+        ends = range(2, len(whole))
+        return sum(whole[max(0, e - LETTERS + 1):e] == history and letter in (None, whole[e]) for e in ends)
+
+    def likelihood(c, history, letter):
+        following = {("^" + w + "$")[e] for w in every for e in range(2, len(w) + 2)
+                     if ("^" + w + "$")[max(0, e - LETTERS + 1):e] == history}
+        counts = {x: sum(places(w, history, x) for d in held[c] for w in d) for x in following}
+        shared = sum(places(w, history, letter) for w in every) / sum(places(w, history) for w in every)
+        total = sum(counts.values())
+        if not total:
+            return shared
+        return (max(counts[letter] - DISCOUNT, 0) + sum(min(n, DISCOUNT) for n in counts.values()) * shared) / total
+
+    short = [w for w in every if len(w) <= LETTERS - 2]  # every letter is predicted from the whole beginning
+    for word in ("tornig", short[0], short[-1]):
+        whole, value = "^" + word + "$", 0.0
+        for e in range(2, len(whole)):
+            history = whole[max(0, e - LETTERS + 1):e]
+            value += math.log(likelihood(1, history, whole[e]) / likelihood(0, history, whole[e]))
+        mixed = math.log(1 - TOXIC_SHARE + TOXIC_SHARE * math.exp(value))
+        got = spark.createDataFrame([(word,)], "text string").select(model.evidence("text")).first()[0]
+        assert got == pytest.approx(math.sqrt(max(mixed, 0) / 11), abs=1e-9), word
+    assert model.differences
