@@ -77,8 +77,11 @@ def find_notices(text: str | None, notices: list[Notice]) -> tuple[int, list[tup
         for at in sorted(near) if notice.edits else ():
             if at - 1 in exact or at < last:
                 continue
-            low = max(0, at - notice.edits - 1)
-            area = line[low:at + len(notice.phrase) + notice.edits + 1].decode("utf-8", "replace")
+            # A letter put in or exchanged may take up to four bytes.
+            low = max(0, at - 4 * notice.edits - 1)
+            while line[low] & 0xC0 == 0x80:  # inside a character
+                low += 1
+            area = line[low:at + len(notice.phrase) + 4 * notice.edits + 1].decode("utf-8", "replace")
             match = notice.pattern.search(area)
             edits = sum(match.fuzzy_counts) if match else 0
             if match and edits:

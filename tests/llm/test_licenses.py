@@ -27,7 +27,8 @@ def test_exact_places():
 
 def test_near_matches():
     for text, want in [("x under teh mit license y", ("mit", 1, 4, 2)), ("undr the mit license", ("mit", 0, 4, 1)),
-                       ("apache licence versions 2", ("apache-2", 0, 4, 2)), ("é é apachelicense version 2", ("apache-2", 2, 3, 1))]:
+                       ("apache licence versions 2", ("apache-2", 0, 4, 2)), ("é é apachelicense version 2", ("apache-2", 2, 3, 1)),
+                       ("x und\u305br t\u305be mit license", ("mit", 1, 4, 2)), ("\u305b und\U0001F600r t\U0001F600e mit license \u305b", ("mit", 1, 4, 2))]:
         assert find_notices(text, SEARCHED)[1] == [want], text
     for text in ("under the terms of the license", "cc by nd", "the license", ""):
         assert find_notices(text, SEARCHED)[1] == []
