@@ -18,8 +18,9 @@ from alphaloom.llm.text import ascii_lower, whole_text, word_array
 #: Word positions that count, in windows of eight words.
 MASKS = ((0, 1, 2, 4, 7), (0, 2, 3, 5, 7))
 SPAN = 8
-#: Longer benchmark texts are compared in passages of this many words that overlap by half.
-PASSAGE_WORDS = 50
+#: Longer benchmark texts are compared in passages of this many words, one from every STEP-th word on, so that an
+#: excerpt from anywhere lies within two words of a passage.
+PASSAGE_WORDS, STEP = 50, 5
 MIN_SIMILARITY = 0.8
 
 
@@ -38,7 +39,7 @@ def benchmark_passages(benchmark: DataFrame, item_col: str = "item_id", text_col
     words = benchmark.select(F.col(item_col).alias("_item"),
                              word_array(ascii_lower(whole_text(text_col))).alias("_words"))
     last = F.greatest(F.size("_words") - PASSAGE_WORDS, F.lit(0))
-    starts = F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(PASSAGE_WORDS // 2)), F.array(last)))
+    starts = F.array_distinct(F.concat(F.sequence(F.lit(0), last, F.lit(STEP)), F.array(last)))
     return (words.withColumn("_start", F.explode(starts))
             .select("_item", F.slice("_words", F.col("_start") + 1, PASSAGE_WORDS).alias("_passage")).distinct())
 

@@ -39,6 +39,15 @@ def test_leaks_match_every_alignment(spark):
     assert {r["doc_id"] for r in kept.collect()} == {d[0] for d in docs} - {d for d, _ in expected}
 
 
+def test_excerpts_from_every_place(spark):
+    """50 words of a long item, a tenth of them replaced."""
+    item = _text(120).split()
+    docs = [(at, f"{_text(20)} {_changed(' '.join(item[at:at + 50]), 10)} {_text(20)}") for at in range(71)]
+    got = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                          spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"] for r in got.collect()} == set(range(71))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, _text(40))], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, _text(40))], "item_id long, text string")
