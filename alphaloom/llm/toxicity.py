@@ -74,16 +74,29 @@ class _Evidence(dict):
     def __init__(self, differences: dict[str, float], backoffs: dict[str, float]):
         self.differences, self.backoffs = differences, backoffs
 
-    def difference(self, letter: list[str]) -> float:
-        """By the longest history after which a class has counts of its own."""
-        for expression in letter:
-            backoff = self.backoffs.get(expression[:-1])
-            if backoff is not None:
-                return self.differences.get(expression, backoff)
-        return 0.0
+    def by_letter(self, word: str) -> list[float]:
+        """Every letter's difference by the longest history after which a class has counts of its own; 0 without one."""
+        whole, differences, backoffs = f"^{word}$", self.differences, self.backoffs
+        first = min(LETTERS, len(whole))
+        found = []
+        for end in range(3, first + 1):
+            backoff = backoffs.get(whole[:end - 1])
+            if backoff is None:  # longer beginnings are no better known
+                found += [0.0] * (first + 1 - end)
+                break
+            found.append(differences.get(whole[:end], backoff))
+        for end in range(LETTERS + 1, len(whole) + 1):
+            for n in INSIDE:
+                backoff = backoffs.get(whole[end - n:end - 1])
+                if backoff is not None:
+                    found.append(differences.get(whole[end - n:end], backoff))
+                    break
+            else:
+                found.append(0.0)
+        return found
 
     def __missing__(self, word: str) -> float:
-        by_letter = [self.difference(e) for e in expressions(word)]
+        by_letter = self.by_letter(word)
         # Long words are judged in parts, so that text without spaces isn't one single word.
         parts = max(1, len(by_letter) // LETTERS)
         cuts = [len(by_letter) * i // parts for i in range(parts + 1)]
