@@ -59,12 +59,9 @@ def words(text: str | None) -> list[str]:
 
 
 def expressions(word: str) -> list[list[str]]:
-    """For every letter of a word, its end included, the letter behind its histories, the longest first.
-
-    The first letter is only read, as it mostly tells languages apart.
-    """
+    """For every letter of a word, its end included, the letter behind its histories, the longest first."""
     whole = f"^{word}$"
-    first = [[whole[:end]] for end in range(3, min(LETTERS, len(whole)) + 1)]
+    first = [[whole[:end]] for end in range(2, min(LETTERS, len(whole)) + 1)]
     return first + [[whole[end - n:end] for n in INSIDE] for end in range(LETTERS + 1, len(whole) + 1)]
 
 
@@ -79,7 +76,7 @@ class _Evidence(dict):
         whole, differences, backoffs = f"^{word}$", self.differences, self.backoffs
         first = min(LETTERS, len(whole))
         found = []
-        for end in range(3, first + 1):
+        for end in range(2, first + 1):
             backoff = backoffs.get(whole[:end - 1])
             if backoff is None:  # longer beginnings are no better known
                 found += [0.0] * (first + 1 - end)

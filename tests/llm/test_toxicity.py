@@ -85,11 +85,11 @@ def test_model_matches_plain_python(spark):
     def places(word, history, letter=None):
         """Letters of a word that follow the history, or those of them that equal ``letter``."""
         whole = "^" + word + "$"
-        ends = range(2, len(whole))
+        ends = range(1, len(whole))
         return sum(whole[max(0, e - LETTERS + 1):e] == history and letter in (None, whole[e]) for e in ends)
 
     def likelihood(c, history, letter):
-        following = {("^" + w + "$")[e] for w in every for e in range(2, len(w) + 2)
+        following = {("^" + w + "$")[e] for w in every for e in range(1, len(w) + 2)
                      if ("^" + w + "$")[max(0, e - LETTERS + 1):e] == history}
         counts = {x: sum(places(w, history, x) for d in held[c] for w in d) for x in following}
         shared = sum(places(w, history, letter) for w in every) / sum(places(w, history) for w in every)
@@ -101,7 +101,7 @@ def test_model_matches_plain_python(spark):
     short = [w for w in every if len(w) <= LETTERS - 2]  # every letter is predicted from the whole beginning
     for word in ("tornig", short[0], short[-1]):
         whole, value = "^" + word + "$", 0.0
-        for e in range(2, len(whole)):
+        for e in range(1, len(whole)):
             history = whole[max(0, e - LETTERS + 1):e]
             value += math.log(likelihood(1, history, whole[e]) / likelihood(0, history, whole[e]))
         mixed = math.log(1 - TOXIC_SHARE + TOXIC_SHARE * math.exp(value))
