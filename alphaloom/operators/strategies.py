@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alphaloom.operators.portfolio import backtest_next_day, backtest_same_day, nav_compound, nav_geomean
-from alphaloom.operators.scoring import standardize, with_rank
+from alphaloom.operators.scoring import standardize, standardize_dates, with_rank
 from alphaloom.schemas import FACTOR_NAMES
 
 
@@ -57,24 +57,23 @@ def strategy_terms(specs: DataFrame) -> DataFrame:
 def composite_scores(factors: DataFrame, specs: DataFrame) -> DataFrame:
     """Score of every (strategy, date, symbol) over all symbols (universes ignored).
 
-    Z-scores are taken once per date and reshaped to one row per factor;
-    an equi-join on the factor name meets each z with the strategies that
-    list that factor (the strategy terms are configuration, broadcast), and
-    a grouped sum forms each strategy's score.  The z table is already
-    partitioned by date, so grouping by (strategy, date, symbol) adds no
-    shuffle.
+    Z-scores are taken once per date.  Every factor row meets each strategy's
+    list of terms (configuration, broadcast) and is scored on the spot, so
+    memory does not grow with the number of strategies or symbols.
     """
-    z = standardize(factors, FACTOR_NAMES, flat=0.0, prefix="z_")
-    stacked = F.inline(F.array(*[F.struct(F.lit(c).alias("factor"), F.col(f"z_{c}").alias("z"))
-                                 for c in FACTOR_NAMES]))
-    long = z.select("trade_date", "symbol", stacked)
-    terms = F.broadcast(strategy_terms(specs))
-    j = long.join(terms, "factor")
-    agg = j.groupBy("strategy_id", "trade_date", "symbol").agg(
-        F.count(F.when(F.col("z").isNull(), 1)).alias("_missing"),
-        F.sum(F.col("w") * F.col("z")).alias("_score"))
-    return agg.select("strategy_id", "trade_date", "symbol",
-                      F.when(F.col("_missing") == 0, F.col("_score")).alias("score"))
+    terms = strategy_terms(specs).where(F.col("factor").isin(*FACTOR_NAMES))
+    listed = terms.groupBy("strategy_id").agg(
+        *[F.sum(F.when(F.col("factor") == c, F.col("w"))).alias(f"w_{c}") for c in FACTOR_NAMES],
+        *[F.count(F.when(F.col("factor") == c, 1)).alias(f"n_{c}") for c in FACTOR_NAMES])
+    z = standardize_dates(factors, FACTOR_NAMES).crossJoin(F.broadcast(listed))
+    missing, products = F.lit(False), []
+    for c in FACTOR_NAMES:
+        missing = missing | ((F.col(f"n_{c}") > 0) & F.col(f"z_{c}").isNull())
+        products.append(F.col(f"w_{c}") * F.col(f"z_{c}"))
+    # Terms without a weight count for nothing; a strategy with no other terms has no score.
+    total = sum((F.coalesce(p, F.lit(0.0)) for p in products), F.lit(0.0))
+    return z.select("strategy_id", "trade_date", "symbol",
+                    F.when(~missing & F.coalesce(*products).isNotNull(), total).alias("score"))
 
 
 def eligible_rows(factors: DataFrame, members: DataFrame, specs: DataFrame) -> DataFrame:

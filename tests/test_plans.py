@@ -2,7 +2,7 @@
 
 import re
 
-from alphaloom.plans import reports, tick_reports
+from alphaloom.plans import reports, strategy_reports, tick_reports
 from tests.helpers import data_dir
 
 EXCHANGE = re.compile(r"Exchange (hashpartitioning|SinglePartition|rangepartitioning|RoundRobinPartitioning)")
@@ -41,3 +41,10 @@ def test_projection_reaches_the_scan(spark):
     read = re.search(r"ReadSchema: (struct<[^\n]*>)", formatted).group(1)
     # Only the columns the report uses are read (venue is never needed).
     assert "venue" not in read and "side" in read
+
+
+def test_composite_scores_hold_no_whole_date_in_a_task(spark):
+    plan = _plan(strategy_reports.weighted_composite_score(spark, data_dir("sf0.001")))
+    # Only the statistics are grouped by date; rows are neither sorted by date nor grouped by strategy.
+    assert not re.search(r"Window \[[^\n]*\], \[trade_date#\d+\]\n", plan)
+    assert not re.search(r"Aggregate\(keys=\[strategy_id#\d+L?, trade_date", plan)
