@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alphaloom.config import AS_CODED, CORRECTED
-from alphaloom.operators import quality
+from alphaloom.operators import learning, quality
 from alphaloom.operators import ticks as tick_ops
 from alphaloom.operators.clean import clean_bars as cleaned
 from alphaloom.operators.frames import short_list
@@ -112,7 +112,7 @@ def strategy_sweep_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_factor_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted factor weights; their mean rank correlation with returns after the training dates is logged."""
-    scores = learning_reports.learned_weights_out_of_sample_ic(spark, data_dir)
-    correlation = [c for c, kind in scores.dtypes if kind == "double"][0]
-    log.info("out-of-sample rank correlation: %s", scores.agg(F.avg(correlation)).first()[0])
-    return stored(learning_reports.learned_factor_weights(spark, data_dir), scratch_dir(spark, "weights"), "weights")
+    panel, model = learning_reports.fitted_panel(spark, data_dir)
+    scores = learning.out_of_sample_ic(panel, model, learning_reports.TRAIN_CUT)
+    log.info("out-of-sample rank correlation: %s", scores.agg(F.avg("ic")).first()[0])
+    return stored(learning.coefficient_table(model, spark=spark), scratch_dir(spark, "weights"), "weights")

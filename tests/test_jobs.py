@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from alphaloom.operators import learning
 from alphaloom.plans import jobs, reports, selection_jobs
 from tests.helpers import assert_same_rows, data_dir
 
@@ -44,3 +45,11 @@ def test_one_industry_changes_nothing(spark, tmp_path):
     spark.read.parquet(f"{tmp_path}/raw_bars.parquet").join(known, "ts_code", "left_semi").write.parquet(f"{tmp_path}/known/raw_bars.parquet")
     spark.read.parquet(f"{tmp_path}/securities.parquet").write.parquet(f"{tmp_path}/known/securities.parquet")
     assert_same_rows(selection_jobs.industry_neutral_portfolio(spark, f"{tmp_path}/known"), reports.NAV_CURVE_SQL, f"{tmp_path}/known")
+
+
+def test_learned_weights_fit_one_stored_panel(spark, monkeypatch):
+    fit, panels = learning.fit_factor_weights, []
+    monkeypatch.setattr(learning, "fit_factor_weights", lambda panel, *rest: panels.append(panel) or fit(panel, *rest))
+    assert jobs.learned_factor_weights(spark, data_dir("sf0.001")).count() == 6
+    assert len(panels) == 1
+    assert panels[0].inputFiles() and not any("raw_bars" in f for f in panels[0].inputFiles())
