@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import struct
+import time
 
 import pytest
 import tiktoken
@@ -53,3 +54,12 @@ def test_digests_and_empty_table(spark, tmp_path):
     assert sorted(map(tuple, token_ids(spark, str(tmp_path)).collect())) == [(1, 2, sha[0], sha[1]), (2, 0, sha[2], sha[2])]
     none = spark.createDataFrame([], "doc_id long, text string")
     assert byte_bpe.encode_documents(none, vocabulary).count() == 0
+
+
+def test_long_word_takes_no_quadratic_time(spark):
+    vocabulary, library = _vocabulary("byte_bpe_multi_50k.tiktoken")
+    text = "".join(random.Random(3).choices("abcdeinrst", k=200_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    started = time.monotonic()
+    assert byte_bpe.encode_documents(docs, vocabulary).first()["ids"] == library.encode_ordinary(text)
+    assert time.monotonic() - started < 60
