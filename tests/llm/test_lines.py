@@ -2,9 +2,12 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from alphaloom.llm.lines import near_lines, repeated_lines, without_repeated_lines
+from alphaloom.llm import lines as line_module
+from alphaloom.llm.components import components
+from alphaloom.llm.lines import near_line_groups, near_lines, repeated_lines, without_repeated_lines
 
 
 def _distance(a, b):
@@ -35,6 +38,21 @@ def test_pairs_match_all_pairs(spark):
                                            if _distance(lines[i], lines[j]) <= edits]
 
 
+@pytest.mark.parametrize("edits, compared_share", [((1,), 0.3), ((1, 2, 3, 4), None)])
+def test_groups_of_many_variants(spark, monkeypatch, edits, compared_share):
+    rng = random.Random(4)
+    base = ["".join(rng.choices("abcdefghij ", k=45)) for _ in range(3)]
+    lines = sorted({_edited(rng, line, rng.choice(edits)) for line in base for _ in range(150)})
+    frame = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    every = near_lines(frame)
+    compared, near = [], line_module._near
+    monkeypatch.setattr(line_module, "_near", lambda pairs, *rest: compared.append(pairs.count()) or near(pairs, *rest))
+    got = near_line_groups(frame, crowd=8)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, components(every).collect()))
+    if compared_share:
+        assert sum(compared) < compared_share * every.count()
+
+
 def test_first_occurrence_stays(spark):
     a, b = "The same notice stands here, 1 of 2", "something else that is long enough"
     rows = [(3, f"{a}\nshort\n{b}", 0), (5, f"short\n{a}!\n{a}", 0), (9, b, 0), (9, b, 0), (1, None, 0), (2, "", 0), (12, f"x\n{b}\n", 0)]
