@@ -53,6 +53,23 @@ def test_groups_of_many_variants(spark, monkeypatch, edits, compared_share):
         assert sum(compared) < compared_share * every.count()
 
 
+def test_few_variants_with_another_word_are_compared(spark, monkeypatch):
+    rng = random.Random(9)
+    base = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=150))
+    lines = set()
+    for _ in range(300):
+        at = rng.randrange(len(base))
+        lines.add(base[:at] + "".join(rng.choices("bcdfgjkm", k=5)) + base[at:])
+    lines = sorted(lines | {_edited(rng, line, 1) for line in sorted(lines)[:20]})
+    frame = spark.createDataFrame(list(enumerate(lines)), "id long, line string")
+    every = near_lines(frame)
+    compared, near = [], line_module._near
+    monkeypatch.setattr(line_module, "_near", lambda pairs, *rest: compared.append(pairs.count()) or near(pairs, *rest))
+    got = near_line_groups(frame, crowd=8)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, components(every).collect()))
+    assert sum(compared) < 20 * len(lines)
+
+
 def test_first_occurrence_stays(spark):
     a, b = "The same notice stands here, 1 of 2", "something else that is long enough"
     rows = [(3, f"{a}\nshort\n{b}", 0), (5, f"short\n{a}!\n{a}", 0), (9, b, 0), (9, b, 0), (1, None, 0), (2, "", 0), (12, f"x\n{b}\n", 0)]
