strategy_capacity: score only dates with trades, and compute factors once

Symptom: the query shuffled about six times what it read, mostly factor rows copied for every strategy.
Evidence: over 0.09 GB it wrote 518 MB of shuffle data; 204 MB were strategy rows of dates without trades, which the last join dropped, and 61 MB came from cleaning the bars a second time for the universe members.
Fix: dates without trades leave the factors before they are scored, the remaining factors are stored once for both uses, and of the daily trade bars only the traded amount is kept. The list of traded dates is broadcast; it has one row per day.
Effect: at 1 GB of input CPU 862 -> 533 s, shuffle 5.89 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.92 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 738 -> 604 MB; at 6 GB of input CPU 3862 -> 1651 s, shuffle 41.61 -> 17.24 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 5.51 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 806 -> 604 MB; with hot keys, at 1 GB of input CPU 778 -> 444 s, shuffle 5.44 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 0.92 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 671 -> 604 MB.

@@ -179,18 +179,23 @@ _CAPACITY_SELECT = f"""
 SELECT h.strategy_id, h.trade_date, h.symbol, 1.0D / h.held AS weight, b.amount * 1000 AS traded_value,
        CASE WHEN b.amount > 0 THEN {PORTFOLIO_SIZE} / (h.held * b.amount * 1000) END AS share
 FROM (SELECT *, count(*) OVER (PARTITION BY strategy_id, trade_date) AS held FROM strategy_holdings) h
-LEFT SEMI JOIN tick_bars d ON d.trade_date = h.trade_date
 LEFT JOIN tick_bars b ON b.symbol = h.symbol AND b.trade_date = h.trade_date"""
 
 
 def strategy_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of a day's trading in each holding every strategy would need at a portfolio of 10 million."""
-    holdings = strat_ops.strategy_holdings(reports._factors(spark, data_dir), load_table(spark, data_dir, "universe_members"),
-                                           load_table(spark, data_dir, "strategy_specs"))
     trades = clean_ticks(load_table(spark, data_dir, "ticks"), ("trade_ts", "price", "size"))
-    return query(spark, _CAPACITY_SELECT, strategy_holdings=holdings, tick_bars=materialize(daily_bars(trades)))
+    tick_bars = materialize(daily_bars(trades).select("symbol", "trade_date", "amount"))
+    # Each date is scored on its own, so dates without trades are left out before every strategy gets its rows.
+    traded = F.broadcast(tick_bars.select("trade_date").distinct())  # one row per day
+    factors = materialize(reports._factors(spark, data_dir).join(traded, "trade_date", "left_semi"))
+    holdings = strat_ops.strategy_holdings(factors, load_table(spark, data_dir, "universe_members"),
+                                           load_table(spark, data_dir, "strategy_specs"))
+    return query(spark, _CAPACITY_SELECT, strategy_holdings=holdings, tick_bars=tick_bars)
 
 
 STRATEGY_CAPACITY_SQL = ("WITH " + _SWEEP_CTE.lstrip() + "," + TICK_DAILY_BARS_CTE.lstrip() + """,
-strategy_holdings AS (SELECT strategy_id, trade_date, symbol FROM held)"""
-                         + _CAPACITY_SELECT.replace("1.0D", "1.0::DOUBLE").replace("LEFT SEMI JOIN", "SEMI JOIN"))
+strategy_holdings AS (
+  SELECT strategy_id, trade_date, symbol FROM held WHERE trade_date IN (SELECT trade_date FROM tick_bars)
+)"""
+                         + _CAPACITY_SELECT.replace("1.0D", "1.0::DOUBLE"))
