volume_clock_bars: sort each symbol's trades once instead of three times

Symptom: the step that lays trades end to end and cuts them into bars held several sorted copies of its trades at once, and spilled when they didn't fit.
Evidence: the largest task of that step held 235 MB over 0.09 GB of input. Its trades were sorted to meet the hourly sums, again for the running sum, and again to group them by bar.
Fix: the running sum comes before the join, which takes its order as it is; bars find their first and last price by the running volume, a plain number that needs no sorted grouping; and the size of a symbol's bars joins the hourly sums, so no join brings all trades of a busy symbol to one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 696 -> 584 s, shuffle 4.51 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 2.70 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 941 -> 671 MB; at 6 GB of input CPU 3960 -> 2842 s, shuffle 36.44 -> 28.81 GB, spill 1.15 -> 0.00 GB, read 5.06 -> 17.11 GB, longest task 58 -> 44 s, peak JVM execution memory of a task 3591 -> 671 MB; with hot keys, at 1 GB of input CPU 659 -> 545 s, shuffle 4.44 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 2.69 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 974 -> 671 MB.

@@ -16,19 +16,26 @@ from pyspark.sql import functions as F
 DISTINCT_LOG_SIZE = 14  # sketches of at most 16,384 registers: 0.8% standard error
 
 
-def running_sums(rows: DataFrame, by: Sequence[str], step: Column, order: Sequence[str], **values: str) -> DataFrame:
+def running_sums(rows: DataFrame, by: Sequence[str], step: Column, order: Sequence[str],
+                 keyed: DataFrame | None = None, **values: str) -> DataFrame:
     """Add each new column: the sum of a value over the earlier rows of the same ``by`` keys.
 
     Rows are ordered by ``order``, which no two rows share; ``step`` cuts that
-    order into stretches that a task can hold.
+    order into stretches that a task can hold.  ``keyed`` has one row for each
+    ``by`` keys; its other columns are added too, and rows of other keys left out.
     """
     stepped = rows.withColumn("_step", step)
     before = Window.partitionBy(*by).orderBy("_step").rowsBetween(Window.unboundedPreceding, -1)
     starts = (stepped.groupBy(*by, "_step").agg(*[F.sum(v).alias(f"_sum_{n}") for n, v in values.items()])
               .select(*by, "_step", *[F.coalesce(F.sum(f"_sum_{n}").over(before), F.lit(0)).alias(f"_start_{n}") for n in values]))
+    more = [] if keyed is None else [c for c in keyed.columns if c not in by]
+    if more:  # met here, by steps, as a busy key's rows would otherwise all go to one task
+        starts = starts.join(keyed, [*by])
     inside = Window.partitionBy(*by, "_step").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return stepped.join(starts, [*by, "_step"]).select(
-        *rows.columns, *[(F.col(f"_start_{n}") + F.coalesce(F.sum(v).over(inside), F.lit(0))).alias(n) for n, v in values.items()])
+    # Summed before the join, which then finds the rows in the order it needs and doesn't sort them again.
+    summed = stepped.withColumns({f"_inside_{n}": F.coalesce(F.sum(v).over(inside), F.lit(0)) for n, v in values.items()})
+    return summed.join(starts, [*by, "_step"]).select(
+        *rows.columns, *[(F.col(f"_start_{n}") + F.col(f"_inside_{n}")).alias(n) for n in values], *more)
 
 
 def volume_bars(trades: DataFrame, bars_a_day: int = 50) -> DataFrame:
@@ -43,19 +50,19 @@ def volume_bars(trades: DataFrame, bars_a_day: int = 50) -> DataFrame:
             .groupBy("symbol").agg(F.sum("_day").alias("_total"), F.count(F.lit(1)).alias("_days"))
             .select("symbol", F.expr(f"(_total + {bars_a_day} * _days - 1) div ({bars_a_day} * _days)").alias("_v")))
     laid = running_sums(trades.select("symbol", "trade_ts", "trade_id", "price", "size", "side"), ["symbol"],
-                        F.date_trunc("hour", "trade_ts"), ["trade_ts", "trade_id"], _from="size")
+                        F.date_trunc("hour", "trade_ts"), ["trade_ts", "trade_id"], size, _from="size")
     last = F.expr("(_from + size - 1) div _v")
-    parts = (laid.join(size, "symbol").withColumn("_bar", F.explode(F.sequence(F.expr("_from div _v"), last)))
+    parts = (laid.withColumn("_bar", F.explode(F.sequence(F.expr("_from div _v"), last)))
              .withColumn("_part", F.least(F.col("_from") + F.col("size"), (F.col("_bar") + 1) * F.col("_v"))
                          - F.greatest("_from", F.col("_bar") * F.col("_v"))))
-    order, part = F.struct("trade_ts", "trade_id"), F.col("_part")
+    part = F.col("_part")
 
     def shares(side: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("side") == side, part)), F.lit(0)).cast("long")
 
     return parts.groupBy("symbol", (F.col("_bar") + 1).alias("bar_no")).agg(
-        F.min("trade_ts").alias("start_ts"), F.max("trade_ts").alias("end_ts"), F.min_by("price", order).alias("open"),
-        F.max("price").alias("high"), F.min("price").alias("low"), F.max_by("price", order).alias("close"),
+        F.min("trade_ts").alias("start_ts"), F.max("trade_ts").alias("end_ts"), F.min_by("price", "_from").alias("open"),
+        F.max("price").alias("high"), F.min("price").alias("low"), F.max_by("price", "_from").alias("close"),
         F.sum(part).cast("long").alias("volume"), (F.sum(F.col("price") * part) / F.sum(part)).alias("vwap"),
         shares("B").alias("buy_volume"), shares("S").alias("sell_volume"))
 

@@ -26,6 +26,23 @@ def test_one_trade_fills_several_bars(spark):
     assert got == [(1, 4, 10.0, 11.0, 3, 1), (2, 4, 11.0, 11.0, 0, 4), (3, 4, 11.0, 11.0, 0, 4), (4, 1, 12.0, 12.0, 0, 0)]
 
 
+def test_volume_bars_sort_each_trade_once(spark):
+    at = dt.datetime(2023, 12, 4, 10)
+    rows = [("a", at, 2, 11.0, 2, "S"), ("a", at, 1, 10.0, 2, None), (None, at, 3, 9.0, 5, "B")]
+    trades = spark.createDataFrame(rows, "symbol string, trade_ts timestamp_ntz, trade_id long, price double, size long, side string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # joins as for tables too large to broadcast
+    try:
+        bars = intraday.volume_bars(trades, bars_a_day=1)
+        plan = bars._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in bars.collect()] == [("a", 1, at, at, 10.0, 11.0, 10.0, 11.0, 4, 10.5, 0, 2)]  # no symbol, no bar
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "SortAggregate" not in plan
+    trades_only = plan[:plan.index("Window [sum(size")]  # what is done with the trades after their running sums
+    assert "Sort [" not in trades_only and trades_only.count("Exchange") == 1
+
+
 def test_portfolio_variance_is_small_but_exact(spark):
     """Two stocks that move against each other at different moments cancel out."""
     at = dt.datetime(2023, 12, 4, 10)
