volume_clock_bars: choose each trade's first delivery once, not three times

Symptom: all trades were sorted by their id three times over in every run, and each of those sorts spilled when a task's trades didn't fit into memory.
Evidence: over 0.09 GB of input the query read 797 MB of shuffle data but wrote 402 MB: the daily sums, the hourly sums and the bars each cleaned the trades again.
Fix: the clean trades are stored once in the work folder, and all three read the columns they need from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 696 -> 584 s, shuffle 4.51 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 2.70 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 941 -> 671 MB; at 6 GB of input CPU 3960 -> 2842 s, shuffle 36.44 -> 28.81 GB, spill 1.15 -> 0.00 GB, read 5.06 -> 17.11 GB, longest task 58 -> 44 s, peak JVM execution memory of a task 3591 -> 671 MB; with hot keys, at 1 GB of input CPU 659 -> 545 s, shuffle 4.44 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 2.69 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 974 -> 671 MB.

@@ -14,10 +14,11 @@ from alphaloom.sources.stages import read_stage, scratch_dir
 from alphaloom.sources.tables import load_table
 
 
-def volume_clock_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_clock_bars(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Bars of equal traded volume, about fifty a day for each symbol, so that busy and quiet hours weigh the same."""
     trades = clean_ticks(load_table(spark, data_dir, "ticks"), ("trade_ts", "price", "size", "side"))
-    return intraday.volume_bars(trades)
+    # Read three times below; choosing the first deliveries sorts all trades, so that is done once.
+    return intraday.volume_bars(stored(trades, folder or scratch_dir(spark, "volume-bars"), "trades"))
 
 
 VOLUME_CLOCK_BARS_SQL = "WITH " + CLEAN_TICKS_CTE.lstrip() + """,

@@ -43,6 +43,13 @@ def test_volume_bars_sort_each_trade_once(spark):
     assert "Sort [" not in trades_only and trades_only.count("Exchange") == 1
 
 
+def test_volume_clock_bars_clean_the_trades_once(spark, tmp_path):
+    bars = jobs.volume_clock_bars(spark, data_dir("sf0.001"), str(tmp_path))
+    plan = bars._jdf.queryExecution().executedPlan().toString()
+    assert "recv_ts" not in plan  # deliveries were compared before; the bars read the stored trades
+    assert spark.read.parquet(f"{tmp_path}/trades").agg(F.sum("size")).first() == bars.agg(F.sum("volume")).first()
+
+
 def test_portfolio_variance_is_small_but_exact(spark):
     """Two stocks that move against each other at different moments cancel out."""
     at = dt.datetime(2023, 12, 4, 10)
